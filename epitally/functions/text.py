@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line,
-# i.e. a comma outside quoted fields.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field preceded by its comma: a quoted field (doubled quotes inside) or a
+# run of characters other than a comma.  Matching a comma first means no match
+# is empty, so the scan is linear in the line length.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_one_cr(c: Column) -> Column:
@@ -24,4 +25,4 @@ def unquote(field: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """array<string> of the fields of one CSV line, commas inside quotes kept."""
-    return F.transform(F.split(line, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)

@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 100_000
+# A side is shipped to every task only when it is at most this large.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of the optimised plan (an upper bound for file scans)."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
+    except Exception:
+        return None
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table, which then joins by shuffle instead.
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
+
+    The optimiser's size estimate is checked first, at no cost.  When the
+    estimate is too large, the rows are counted, at most ``max_rows + 1`` of
+    them, so a truly large side stays cheap to check and joins by shuffle.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

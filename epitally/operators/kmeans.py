@@ -21,8 +21,11 @@ Three forms share these rules:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitally.operators.joins import small_side
 from epitally.operators.ranking import rank_within_groups
@@ -181,7 +184,7 @@ def label_by_centres(points: DataFrame, centres: DataFrame, groups: list[str], v
 # -- MLlib -----------------------------------------------------------------------
 
 def fit_mllib_per_group(points: DataFrame, groups: list[str], value: str, k: int = 4,
-                        max_iter: int = 10, seed: int = 1) -> DataFrame:
+                        max_iter: int = 10, seed: int = 1, parallel_fits: int = 8) -> DataFrame:
     """Fit one MLlib ``KMeans`` per group; return (groups, cluster, centroid), numbered by ascending centre.
 
     MLlib has no grouped fit, so groups are fitted one after another; use it
@@ -195,16 +198,20 @@ def fit_mllib_per_group(points: DataFrame, groups: list[str], value: str, k: int
     feats = points.select(*groups, array_to_vector(F.array(F.col(value).cast("double"))).alias("features"))
     feats = feats.checkpoint(eager=True)
     keys = [tuple(r) for r in feats.select(*groups).distinct().orderBy(*groups).collect()]
-    rows = []
-    for key in keys:
+
+    def fit(key: tuple) -> list[tuple]:
         cond = F.lit(True)
         for g, v in zip(groups, key):
             cond = cond & (F.col(g) == F.lit(v))
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(feats.filter(cond))
         centres = sorted(float(c[0]) for c in model.clusterCenters())
-        rows.extend((*key, i, c) for i, c in enumerate(centres))
+        return [(*key, i, c) for i, c in enumerate(centres)]
+
+    # Each fit is a series of small jobs; submitting the groups from a few
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(keys)))) as pool:
+        rows = [row for rows_of_key in pool.map(fit, keys) for row in rows_of_key]
     group_fields = [points.schema[g] for g in groups]
-    from pyspark.sql import types as T
     schema = T.StructType([*group_fields, T.StructField("cluster", T.IntegerType()),
                            T.StructField("centroid", T.DoubleType())])
     return spark.createDataFrame(rows, schema)

@@ -134,7 +134,7 @@ def monthly_model_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_cluster_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the fixed-seed and the fitted-model clusterings agree, per month."""
-    series = load_series(spark, tables_dir)
+    series = load_series(spark, tables_dir).checkpointed()
     return agreement(fixed_seed_labels(series), model_labels(series))
 
 

@@ -32,6 +32,14 @@ def merge_current(typed: DataFrame) -> DataFrame:
     return merged.select(*CURRENT_COLUMNS)
 
 
+def latest_revision_rows(rows: DataFrame) -> DataFrame:
+    """Reduce typed rows (area, date, healed, swabs, received_at, report_time) to the winning revision,
+    keeping the report time so that the result can be merged again."""
+    return latest_revision(rows, ["area", "date"], REVISION_PREFERENCE,
+                           ["healed", "swabs", "received_at", "report_time"]) \
+        .select("area", "date", "healed", "swabs", "received_at", "report_time")
+
+
 def current_from_raw(raw: DataFrame) -> DataFrame:
     # The merge is idempotent, so exact copies need not be removed first.
     return merge_current(src.typed_rows(raw, distinct=False))

@@ -28,7 +28,8 @@ def build_session(app_name: str = "epitally", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -67,3 +68,8 @@ def table_path(tables_dir: str, name: str) -> str:
     """Location of the parquet table ``name`` inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.calendar import day_column_date
 from epitally.functions.names import entity_name, normalize_name
-from epitally.operators.deltas import clamped_increment_columns
-from epitally.session import table_path
+from epitally.session import shuffle_partitions, table_path
 
 # Position of the first day column; before it come province, country, lat and lon.
 FIRST_DAY_COLUMN = 4
@@ -39,8 +38,13 @@ class SeriesSet:
     df: DataFrame
     dates: tuple[dt.date, ...]
 
+    def checkpointed(self) -> "SeriesSet":
+        """The same set written to the checkpoint folder, for jobs that read it several times."""
+        return SeriesSet(self.df.checkpoint(eager=True), self.dates)
+
     def date_array(self) -> Column:
-        return F.array(*[F.lit(d) for d in self.dates])
+        # One SQL expression rather than one literal per day keeps plan building cheap.
+        return F.expr("array(" + ", ".join(f"DATE'{d.isoformat()}'" for d in self.dates) + ")")
 
     def long(self, *arrays: str) -> DataFrame:
         """One row per place and day: entity, country, date, position and the chosen arrays."""
@@ -82,18 +86,28 @@ def series_set(raw: DataFrame) -> SeriesSet:
              .withColumn("_country", normalize_name(country))
              .filter(F.col("_entity").isNotNull() & F.col("_country").isNotNull()))
     # One exchange on the place key serves the exact-copy removal (all raw
-    # columns, a superset of the key) and the day-by-day sum per place.
-    summed = (keyed.repartition("_entity", "_country")
+    # columns, a superset of the key) and the day-by-day sum per place.  The
+    # work per row is heavy (wide keys, per-day arrays) for its bytes, so the
+    # exchange keeps the configured partition count instead of letting
+    # adaptive execution merge it into a few partitions by size.
+    summed = (keyed.repartition(shuffle_partitions(raw.sparkSession), "_entity", "_country")
               .dropDuplicates(keyed.columns)
               .groupBy("_entity", "_country")
-              .agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in days]))
-    cols = [F.col(c) for c in days]
-    df = summed.select(F.col("_entity").alias("entity"), F.col("_country").alias("country"),
-                       F.array(*cols).alias("cumulative"),
-                       clamped_increment_columns(cols).alias("daily"))
+              .agg({c: "sum" for c in days}))
+    # The wide expressions are written as SQL text, one call each, because a
+    # Column object per day costs a round trip to the JVM per day.
+    sums = [_quote(f"sum({c})") for c in days]
+    daily = [sums[0]] + [f"greatest({cur} - {prev}, 0)" for prev, cur in zip(sums, sums[1:])] if sums else []
+    df = summed.selectExpr("_entity AS entity", "_country AS country",
+                           f"CAST(array({', '.join(sums)}) AS array<bigint>) AS cumulative",
+                           f"CAST(array({', '.join(daily)}) AS array<bigint>) AS daily")
     return SeriesSet(df, dates)
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def load_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
     return series_set(read_place_series(spark, tables_dir))
 
