@@ -23,6 +23,16 @@ def unquote(field: Column) -> Column:
     return F.replace(inner, F.lit('""'), F.lit('"'))
 
 
+def csv_tokens(line: Column) -> Column:
+    """array<string> of the raw fields of one CSV line, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
 def split_csv_line(line: Column) -> Column:
     """array<string> of the fields of one CSV line, commas inside quotes kept."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
+    return F.transform(csv_tokens(line), unquote)
+
+
+def split_csv_line_with_nulls(line: Column) -> Column:
+    """As ``split_csv_line``, but an unquoted empty field is null and a quoted one is ''."""
+    return F.transform(csv_tokens(line), lambda t: F.when(t != "", unquote(t)))

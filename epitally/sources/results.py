@@ -37,8 +37,26 @@ def write_staged(df: DataFrame, path: str) -> None:
 
 
 def read_staged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**_EXACT_CSV).option("header", "true").csv(path)
+    """Read staged files back as text rows, keeping null and empty text apart.
+
+    Spark's CSV reader turns a quoted empty field into null, so the lines are
+    split here instead: an unquoted empty field is null, ``""`` is ''.  Each
+    file starts with one header line; a data row whose text equals the header
+    (a header copy in the feed) is kept, so exactly one header-equal line per
+    file is dropped.  Fields must not contain line breaks.
+    """
+    from pyspark.sql import functions as F
+
+    from epitally.functions.text import split_csv_line_with_nulls
+
+    header = ",".join(columns)
+    lines = spark.read.text(path).withColumn("_file", F.input_file_name())
+    data = lines.filter(F.col("value") != header)
+    copies = (lines.filter(F.col("value") == header).groupBy("_file").count()
+              .select(F.explode(F.array_repeat(F.lit(header), (F.col("count") - 1).cast("int"))).alias("value")))
+    rows = data.select("value").unionByName(copies)
+    fields = split_csv_line_with_nulls(F.col("value"))
+    return rows.select(*[F.get(fields, i).alias(c) for i, c in enumerate(columns)])
 
 
 def append_documents(docs: DataFrame, database: str, collection: str, fmt: str = "mongodb",
