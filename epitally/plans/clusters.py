@@ -45,7 +45,8 @@ def fixed_seed_labels(series: SeriesSet) -> DataFrame:
 
 
 def model_centres(series: SeriesSet, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    points = monthly_points(series)
+    # The points feed every per-month fit and the labelling; write them once.
+    points = monthly_points(series).checkpoint(eager=True)
     centres = km.fit_mllib_per_group(points, MONTH, "slope", k=K, max_iter=ROUNDS, seed=seed)
     return points, centres
 

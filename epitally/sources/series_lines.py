@@ -5,10 +5,9 @@ Line 1 of each file is its header: province, country, lat, lon, then one
 split inside Spark (commas outside double quotes), validated against their
 own file's header, and either parsed or quarantined with a reason.
 
-The header is attached with a window partitioned by file, and repeated valid
-lines are removed with a window partitioned by (file, line); the second is
-satisfied by the first's partitioning, so the whole parse costs one shuffle.
-A file holds a bounded number of lines, so a file's partition is bounded too.
+The header is attached by joining each line with its file's header row, and
+repeated valid lines are removed with a window partitioned by (file, line),
+so no step gathers a whole file into one task.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from epitally.functions.names import entity_name, normalize_name
 from epitally.functions.numbers import COUNT_DIGITS
 from epitally.functions.text import split_csv_line, strip_one_cr
+from epitally.operators.joins import small_side
 from epitally.session import table_path
 
 FIRST_COUNT_FIELD = 5  # 1-based position of the first count field
@@ -43,14 +43,16 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Data lines with their fields, their header's fields and a rejection reason (null when valid)."""
     lines = raw.select("file", "line_no", strip_one_cr(F.col("line")).alias("line"))
-    by_file = Window.partitionBy("file")
     is_header = F.col("line_no") == 1
-    header = F.first(F.when(is_header, F.col("line")), ignorenulls=True).over(by_file)
-    # The header is split once per file, on its own line, and shared by the window.
-    head = F.first(F.when(is_header, split_csv_line(F.col("line"))), ignorenulls=True).over(by_file)
-    data = (lines.withColumn("_header", header).withColumn("header_fields", head)
-            .filter(~is_header & (F.trim(F.col("line")) != "")
-                    & ~F.col("line").eqNullSafe(F.col("_header"))))
+    # One row per file, split once; joined back on the file name.  A join
+    # (broadcast when the header table is proven small, else a shuffle join
+    # that adaptive execution can split for a huge file) keeps a large file
+    # from landing in a single task, as a window per file would.
+    headers = (lines.filter(is_header).dropDuplicates(["file"])
+               .select("file", F.col("line").alias("_header"),
+                       split_csv_line(F.col("line")).alias("header_fields")))
+    data = (lines.filter(~is_header).join(small_side(headers), "file", "left")
+            .filter((F.trim(F.col("line")) != "") & ~F.col("line").eqNullSafe(F.col("_header"))))
     data = data.withColumn("fields", split_csv_line(F.col("line")))
     n = F.size("fields")
     counts = F.slice("fields", FIRST_COUNT_FIELD, F.greatest(n - (FIRST_COUNT_FIELD - 1), F.lit(0)))

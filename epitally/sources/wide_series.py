@@ -3,9 +3,10 @@
 The day axis is read from the header (the column names), whatever its length.
 A table becomes a ``SeriesSet``: one row per normalised (entity, country) with
 the array of cumulative counts over the header's days and the array of floored
-daily increments.  Building it costs one shuffle, keyed by (entity, country):
-exact copies of raw rows are removed and distinct raw rows that normalise to
-the same place are added day by day.  Everything per place after that (trends,
+daily increments.  Building it takes two map-side combined aggregates: exact
+copies of raw rows are removed, then distinct raw rows that normalise to the
+same place are added day by day, ending partitioned by (entity, country).
+Everything per place after that (trends,
 monthly slopes, first dates, totals) is a narrow expression over the arrays,
 and long outputs are produced with ``posexplode``, which keeps that
 partitioning.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.calendar import day_column_date
 from epitally.functions.names import entity_name, normalize_name
-from epitally.session import shuffle_partitions, table_path
+from epitally.session import table_path
 
 # Position of the first day column; before it come province, country, lat and lon.
 FIRST_DAY_COLUMN = 4
@@ -85,13 +86,12 @@ def series_set(raw: DataFrame) -> SeriesSet:
     keyed = (raw.withColumn("_entity", entity_name(province, country))
              .withColumn("_country", normalize_name(country))
              .filter(F.col("_entity").isNotNull() & F.col("_country").isNotNull()))
-    # One exchange on the place key serves the exact-copy removal (all raw
-    # columns, a superset of the key) and the day-by-day sum per place.  The
-    # work per row is heavy (wide keys, per-day arrays) for its bytes, so the
-    # exchange keeps the configured partition count instead of letting
-    # adaptive execution merge it into a few partitions by size.
-    summed = (keyed.repartition(shuffle_partitions(raw.sparkSession), "_entity", "_country")
-              .dropDuplicates(keyed.columns)
+    # Exact copies are removed by an aggregate with a map-side partial step,
+    # so even a group of copies holding a large share of all rows collapses
+    # before the shuffle; the day-by-day sum per place is a second map-side
+    # combined aggregate, whose partitioning on the place key then serves
+    # every per-place step downstream.
+    summed = (keyed.dropDuplicates(keyed.columns)
               .groupBy("_entity", "_country")
               .agg({c: "sum" for c in days}))
     # The wide expressions are written as SQL text, one call each, because a

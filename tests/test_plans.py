@@ -27,6 +27,11 @@ def test_counter_scan_reads_only_needed_columns(spark, small_dir):
     assert "note" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_series_build_has_one_exchange(spark, small_dir):
+def test_series_build_pre_aggregates_before_each_exchange(spark, small_dir):
     text = plan_text(series.series_trend(spark, small_dir))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(_entity" in text
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "HashAggregate" in lines[i + 1] or "SortAggregate" in lines[i + 1]
