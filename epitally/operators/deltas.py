@@ -32,15 +32,6 @@ def clamped_increments(cumulative: Column) -> Column:
                       lambda v, p: F.when(p.isNull(), v).otherwise(F.greatest(v - p, F.lit(0))))
 
 
-def clamped_increment_columns(day_columns: list[Column]) -> Column:
-    """The same increments for running totals held in separate columns (fully code-generated)."""
-    if not day_columns:
-        return F.array().cast("array<bigint>")
-    parts = [day_columns[0]] + [F.greatest(cur - prev, F.lit(0))
-                                for prev, cur in zip(day_columns, day_columns[1:])]
-    return F.array(*parts)
-
-
 def calendar_increments(df: DataFrame, keys: list[str], date: str, measures: list[str],
                         gap_flag: str = "after_gap") -> DataFrame:
     """Replace each measure by its increase over the previous calendar day of the same key.

@@ -14,12 +14,20 @@ from epitally.plans.regional import region_lookup_clean, with_continent
 from epitally.sources import series_lines as sl
 
 
+def with_daily(valid: DataFrame) -> DataFrame:
+    """Each valid line with its floored daily values over its own file's dates."""
+    return valid.withColumn("daily", clamped_increments(F.col("values"))).withColumn("days", F.size("daily"))
+
+
+def line_trends(lines: DataFrame) -> DataFrame:
+    return lines.select("file", "line_no", "entity", "country",
+                        array_slope(F.col("daily")).alias("slope"), F.col("days").cast("int").alias("days"))
+
+
 def death_stats(valid: DataFrame, lookup: DataFrame, top: int = 100) -> DataFrame:
     """Weekly continent statistics of the lines admitted by the top-trend list of lines."""
-    lines = (valid.withColumn("daily", clamped_increments(F.col("values")))
-             .withColumn("days", F.size("daily")))
-    trends = lines.select("entity", "country", "file", "line_no", "days",
-                          array_slope(F.col("daily")).alias("slope"))
+    lines = with_daily(valid)
+    trends = line_trends(lines)
     leaders = top_k(trends.filter(ps.has_slope()), top, ps.trend_order("file", "line_no"))
     admitted = lines.join(F.broadcast(leaders.select("entity").distinct()), "entity", "left_semi")
     matched = with_continent(admitted, lookup)
@@ -43,3 +51,8 @@ def regional_weekly_death_stats(spark: SparkSession, tables_dir: str, top: int =
     """The weekly continent statistics of the top-trend places, computed on the death files."""
     valid = sl.valid_lines(sl.read_series_lines(spark, tables_dir))
     return death_stats(valid, region_lookup_clean(spark, tables_dir), top)
+
+
+def series_lines_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each valid death-file line's floored daily values against position."""
+    return line_trends(with_daily(sl.valid_lines(sl.read_series_lines(spark, tables_dir))))

@@ -69,7 +69,3 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's configured number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
