@@ -58,6 +58,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True)
         p.add_argument("--top", type=int, default=100)
         p.add_argument("--seed", type=int, default=1)
+    p = sub.add_parser("counter-feed-current")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--output", required=True, help="current table (created or updated)")
+    p.add_argument("--quarantine")
+    p.add_argument("--batch-id", type=int, default=0)
     p = sub.add_parser("stage-counter-feed")
     p.add_argument("--tables", required=True)
     p.add_argument("--output", required=True)
@@ -89,6 +94,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"epitally-{args.job}")
     if args.job in BATCH:
         write_results(BATCH[args.job](spark, args), args.output)
+    elif args.job == "counter-feed-current":
+        from epitally.sources.bulletins import read_bulletins
+        counter_feed.upsert_current(spark, read_bulletins(spark, args.tables), args.output,
+                                    args.quarantine, args.batch_id)
     elif args.job == "stage-counter-feed":
         write_staged(counters.stage_counter_feed(spark, args.tables), args.output)
     elif args.job == "publish-results":

@@ -35,6 +35,14 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, current_path: str)
            lambda rows: counters.latest_revision_rows(rows))
 
 
+def upsert_current(spark: SparkSession, raw: DataFrame, current_path: str,
+                   quarantine_path: str | None = None, batch_id: int = 0) -> None:
+    """Batch form: merge a whole feed (or a day's delivery) into the current table."""
+    if quarantine_path:
+        write_epoch(src.quarantined_rows(raw), quarantine_path, batch_id)
+    merge_into_current(spark, raw, current_path)
+
+
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     return spark.read.parquet(current_path).select(*counters.CURRENT_COLUMNS)
 

@@ -100,3 +100,11 @@ def test_staged_feed_round_trip(spark, small_dir, odd_dir, scratch):
         path = os.path.join(scratch, f"staged{i}")
         write_staged(staged, path)
         assert same_rows(read_staged(spark, path, src.STAGED_COLUMNS), staged)
+
+
+def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
+    raw = src.read_bulletins(spark, small_dir)
+    path = os.path.join(scratch, "current")
+    for _ in range(2):
+        counter_feed.upsert_current(spark, raw, path, os.path.join(scratch, "quarantine"))
+        assert same_rows(counter_feed.read_current(spark, path), counters.counter_feed_current(spark, small_dir))
