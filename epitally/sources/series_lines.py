@@ -29,17 +29,6 @@ def read_series_lines(spark: SparkSession, tables_dir: str, name: str = "series_
     return spark.read.parquet(table_path(tables_dir, name)).select("file", "line_no", "line")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (file, line_no, line), for feeds that arrive as files rather than as a table.
-
-    Line numbers come from each file's own order, so every file is read whole
-    by one task (``wholetext``); files are small (a few hundred lines).
-    """
-    whole = spark.read.option("wholetext", True).text(path).withColumn("file", F.input_file_name())
-    lines = whole.select("file", F.posexplode(F.split("value", "\n")).alias("_i", "line"))
-    return lines.select("file", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
-
-
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Data lines with their fields, their header's fields and a rejection reason (null when valid)."""
     lines = raw.select("file", "line_no", strip_one_cr(F.col("line")).alias("line"))
