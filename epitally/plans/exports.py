@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitally.functions.numbers import java_double_column
 from epitally.operators.ordinals import ordinals
 from epitally.plans import clusters, counters, regional
 from epitally.session import run_folder
@@ -60,8 +61,17 @@ def as_documents(df: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def message_value(df: DataFrame) -> F.Column:
-    """The row's fields in column order joined by commas (doubles as Java prints them)."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    """The row's fields in column order joined by commas.
+
+    Integers and strings are cast in the JVM; doubles use the shortest
+    round-trip text in Java's layout, formatted in Arrow batches because the
+    JVM's conversion is not always the shortest.
+    """
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        text = java_double_column(c) if isinstance(field.dataType, T.DoubleType) else c.cast("string")
+        parts.append(F.coalesce(text, F.lit("")))
     return F.concat_ws(",", *parts)
 
 

@@ -48,3 +48,14 @@ def test_messages_carry_result_and_ordinal_keys(spark, small_dir, scratch):
         assert r.top == r.n - 1 and r.keys == r.n
     first = back.filter("result = 'weekly_counter_means' AND key = '0'").collect()[0]
     assert first.topic == "hbase1" and len(first.value.split(",")) == 6
+
+
+def test_java_double_text_is_shortest_in_java_layout():
+    from epitally.functions.numbers import java_double_text
+    cases = {1e7: "1.0E7", 1e-4: "1.0E-4", 0.001: "0.001", 9999999.0: "9999999.0", 100.0: "100.0",
+             -2.5: "-2.5", 0.0: "0.0", 123456789.0: "1.23456789E8", 1.0 / 3: "0.3333333333333333",
+             6.549090468401e18: "6.549090468401E18", 0.00099999: "9.9999E-4"}
+    for value, text in cases.items():
+        assert java_double_text(value) == text
+        assert float(text) == value
+    assert java_double_text(None) is None
