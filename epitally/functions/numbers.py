@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,13 +57,10 @@ def java_double_text(x: float | None) -> str | None:
     return f"{prefix}{text[0]}.{text[1:] or '0'}E{sci}"
 
 
-def java_double_column(c):
-    """Column form of ``java_double_text``, vectorised with Arrow batches."""
-    import pandas as pd
-    from pyspark.sql import functions as F
+def _java_double_texts(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if pd.isna(v) else java_double_text(float(v)))
 
-    @F.pandas_udf("string")
-    def fmt(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if pd.isna(v) else java_double_text(float(v)))
 
-    return fmt(c)
+def java_double_column(c: Column) -> Column:
+    """Column form of ``java_double_text``, vectorised with Arrow batches."""
+    return F.pandas_udf(_java_double_texts, "string")(c)
