@@ -39,6 +39,21 @@ def read_bulletins(spark: SparkSession, tables_dir: str, name: str = "national_b
     return spark.read.schema(BULLETIN_SCHEMA).parquet(table_path(tables_dir, name))
 
 
+def read_bulletins_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feed as comma-separated files with a header, read with the fixed schema.
+
+    Columns are taken by position; every measure stays text, so the lenient
+    counter rules apply exactly as for the table form.  Copies of the header
+    inside a file are kept as rows and set aside by the typing step.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in BULLETIN_SCHEMA.fields])
+    df = (spark.read.schema(text_schema).option("header", True).option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    arrival = F.col("received_at")
+    readable = arrival.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+    return df.withColumn("received_at", F.when(readable, F.to_timestamp_ntz(arrival)))
+
+
 def is_header_copy() -> Column:
     """A copy of the header line: every text column holds its own name."""
     return (F.col("report_time") == "report_time") & (F.col("area") == "area")

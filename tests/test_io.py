@@ -59,3 +59,19 @@ def test_java_double_text_is_shortest_in_java_layout():
         assert java_double_text(value) == text
         assert float(text) == value
     assert java_double_text(None) is None
+
+
+def test_bulletins_from_csv(spark, scratch):
+    from epitally.plans import counters
+    from epitally.sources.bulletins import read_bulletins_csv
+    path = os.path.join(scratch, "feed.csv")
+    # Made-up bulletin lines: a header copy, a bad count and a late revision.
+    with open(path, "w") as f:
+        f.write("report_time,area,healed,swabs,hospitalised,intensive_care,deaths,positives,note,received_at\n")
+        f.write("2023-01-02T17:00:00,RA1,10,100,,,,,,2023-01-02 18:00:00\n")
+        f.write("report_time,area,healed,swabs,hospitalised,intensive_care,deaths,positives,note,received_at\n")
+        f.write("2023-01-03T17:00:00,RA1,n/a,130,,,,,\"a, note\",2023-01-03 18:00:00\n")
+        f.write("2023-01-03T19:00:00,RA1,14,140,,,,,,2023-01-05 09:00:00\n")
+    raw = read_bulletins_csv(spark, path)
+    cur = sorted((r.date.isoformat(), r.healed, r.swabs) for r in counters.current_from_raw(raw).collect())
+    assert cur == [("2023-01-02", 10, 100), ("2023-01-03", 14, 140)]
