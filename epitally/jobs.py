@@ -36,7 +36,7 @@ def _lookup(spark: SparkSession, args) -> DataFrame:
 
 BATCH: dict[str, Callable[[SparkSession, argparse.Namespace], DataFrame]] = {
     "weekly-counter-means": lambda s, a: counters.weekly_counter_means(s, a.tables),
-    "regional-weekly-stats": lambda s, a: regional.regional_stats(_series(s, a), _lookup(s, a), a.top),
+    "regional-weekly-stats": lambda s, a: regional.regional_stats(_series(s, a).checkpointed(), _lookup(s, a), a.top),
     "monthly-trend-clusters": lambda s, a: clusters.fixed_seed_labels(_series(s, a)),
     "monthly-trend-clusters-model": lambda s, a: clusters.model_labels(_series(s, a), a.seed),
 }

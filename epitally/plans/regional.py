@@ -87,12 +87,16 @@ def continent_weekly_stats_all(spark: SparkSession, tables_dir: str) -> DataFram
 
 def regional_weekly_stats(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """Weekly max, min, truncated mean and deviation of continent totals over the top-trend places."""
-    return regional_stats(load_series(spark, tables_dir), region_lookup_clean(spark, tables_dir), top)
+    # The series feed both the ranking and the admitted totals; writing them
+    # once is cheaper than aggregating the raw rows twice.
+    series = load_series(spark, tables_dir).checkpointed()
+    return regional_stats(series, region_lookup_clean(spark, tables_dir), top)
 
 
 def regional_weekly_stats_exact(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """As regional_weekly_stats with the exact mean and the population deviation."""
-    return regional_stats(load_series(spark, tables_dir), region_lookup_clean(spark, tables_dir), top, exact=True)
+    series = load_series(spark, tables_dir).checkpointed()
+    return regional_stats(series, region_lookup_clean(spark, tables_dir), top, exact=True)
 
 
 def top_trends_per_continent(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
