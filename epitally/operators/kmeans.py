@@ -134,22 +134,25 @@ def lloyd_distributed(points: DataFrame, groups: list[str], value: str, k: int =
     """(labelled points, centroids) for groups of any size.
 
     Points are checkpointed once; each round joins them with the centre table
-    (k values per group, broadcast after a size check), aggregates sums and
-    counts per group and index map-side, and checkpoints the new centre table
-    so that the plan stays small across rounds.
+    (k values per group, broadcast after a size check), aggregates the k sums
+    and counts per group in one map-side combined aggregate, and checkpoints
+    the new centre table so that the plan stays small across rounds.
     """
     pts = points.checkpoint(eager=True)
     centres = distributed_seeds(pts, groups, value, k).checkpoint(eager=True)
     x = F.col(value)
     for _ in range(rounds):
         assigned = pts.join(small_side(centres), groups).withColumn("_j", nearest_index(F.col("centres"), x))
-        sums = assigned.groupBy(*groups, "_j").agg(F.sum(x).alias("_s"), F.count(F.lit(1)).alias("_c"))
-        old = centres.select(*groups, F.posexplode("centres").alias("_j", "_old"))
-        new = (old.join(sums, [*groups, "_j"], "left")
-               .withColumn("_v", F.when(F.col("_c") > 0, F.col("_s") / F.col("_c")).otherwise(F.col("_old")))
-               .groupBy(*groups)
-               .agg(F.array_sort(F.collect_list(F.struct("_j", "_v"))).alias("_a"))
-               .select(*groups, F.transform("_a", lambda a: a["_v"]).alias("centres")))
+        # One map-side combined aggregate per round: the sum and count of each
+        # centre's points, as 2k columns per group.
+        stats = []
+        for j in range(k):
+            mine = F.col("_j") == j
+            stats += [F.sum(F.when(mine, x)).alias(f"_s{j}"), F.count(F.when(mine, F.lit(1))).alias(f"_c{j}")]
+        sums = assigned.groupBy(*groups).agg(*stats)
+        moved = [F.when(F.col(f"_c{j}") > 0, F.col(f"_s{j}") / F.col(f"_c{j}"))
+                 .otherwise(F.get(F.col("centres"), j)) for j in range(k)]
+        new = centres.join(sums, groups, "left").select(*groups, F.array(*moved).alias("centres"))
         centres = new.checkpoint(eager=True)
     model = centres.withColumn("numbers", cluster_numbers(F.col("centres")))
     labelled = (pts.join(small_side(model), groups)
