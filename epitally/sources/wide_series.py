@@ -125,7 +125,13 @@ def read_wide_csv(spark: SparkSession, path: str, date_format: str = "M/d/yy") -
     out = []
     for c in cols[FIRST_DAY_COLUMN:]:
         d = dt.datetime.strptime(c.strip(), _python_format(date_format)).date()
-        out.append(F.col(f"`{c}`").cast("long").alias(f"d_{d:%Y_%m_%d}"))
+        cell = F.col(f"`{c}`")
+        value = cell.try_cast("long")
+        # Strict whatever the session's ANSI setting: a cell that is not an integer fails the job.
+        strict = F.when(value.isNull(), F.raise_error(F.concat(F.lit(f"not an integer count in column {c}: "),
+                                                               F.coalesce(cell, F.lit("null"))))
+                        ).otherwise(value)
+        out.append(strict.cast("long").alias(f"d_{d:%Y_%m_%d}"))
     base = text.select(*renamed, *out)
     return base.toDF("province", "country", "lat", "lon", *base.columns[FIRST_DAY_COLUMN:])
 

@@ -75,3 +75,13 @@ def test_bulletins_from_csv(spark, scratch):
     raw = read_bulletins_csv(spark, path)
     cur = sorted((r.date.isoformat(), r.healed, r.swabs) for r in counters.current_from_raw(raw).collect())
     assert cur == [("2023-01-02", 10, 100), ("2023-01-03", 14, 140)]
+
+
+def test_wide_csv_rejects_a_bad_count(spark, scratch):
+    import pytest
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w") as f:
+        f.write("Province/State,Country/Region,Lat,Long,1/30/20,1/31/20\n")
+        f.write(",Arcadia,0,0,1,x\n")
+    with pytest.raises(Exception, match="not an integer count"):
+        series_set(read_wide_csv(spark, path)).df.collect()
