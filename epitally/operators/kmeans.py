@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from epitally.operators.joins import small_side
 from epitally.operators.ranking import rank_within_groups
+from epitally.session import checkpointed
 
 
 def nearest_index(centres: Column, x: Column) -> Column:
@@ -140,8 +141,8 @@ def lloyd_distributed(points: DataFrame, groups: list[str], value: str, k: int =
     rounds, as MLlib's k-means does; otherwise the new centre table is
     checkpointed every round so that the plan stays small.
     """
-    pts = points.checkpoint(eager=True)
-    centres = distributed_seeds(pts, groups, value, k).checkpoint(eager=True)
+    pts = checkpointed(points)
+    centres = checkpointed(distributed_seeds(pts, groups, value, k))
     x = F.col(value)
     # The centre table has one row per group in every round, so its size is
     # checked once and the decision reused.
@@ -179,7 +180,7 @@ def lloyd_distributed(points: DataFrame, groups: list[str], value: str, k: int =
             moved = [F.when(F.col(f"_c{j}") > 0, F.col(f"_s{j}") / F.col(f"_c{j}"))
                      .otherwise(F.get(F.col("centres"), j)) for j in range(k)]
             new = centres.join(sums, groups, "left").select(*groups, F.array(*moved).alias("centres"))
-            centres = new.checkpoint(eager=True)
+            centres = checkpointed(new)
     model = centres.withColumn("numbers", cluster_numbers(F.col("centres")))
     labelled = (pts.join(shipped(model), groups)
                 .withColumn("cluster", F.get(F.col("numbers"), nearest_index(F.col("centres"), x)).cast("int"))
@@ -225,7 +226,7 @@ def fit_mllib_per_group(points: DataFrame, groups: list[str], value: str, k: int
 
     spark = points.sparkSession
     feats = points.select(*groups, array_to_vector(F.array(F.col(value).cast("double"))).alias("features"))
-    feats = feats.checkpoint(eager=True)
+    feats = checkpointed(feats)
     keys = [tuple(r) for r in feats.select(*groups).distinct().orderBy(*groups).collect()]
 
     def fit(key: tuple) -> list[tuple]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import small_side
+from epitally.session import checkpointed
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -50,7 +51,7 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     # Range bounds come from a sample; freeze the partitioning so that counting
     # and numbering see the same rows in the same partitions.
-    frozen = ranged.checkpoint(eager=True)
+    frozen = checkpointed(ranged)
     low = F.lit((1 << _INDEX_BITS) - 1).cast("long")
     tagged = (frozen.withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(low)))

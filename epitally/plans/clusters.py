@@ -17,6 +17,7 @@ from epitally.operators import kmeans as km
 from epitally.plans import series as ps
 from epitally.plans.regional import region_lookup_clean, with_continent
 from epitally.sources.wide_series import SeriesSet, load_series
+from epitally.session import checkpointed
 
 MONTH = ["year", "month"]
 PLACE = ["entity", "country"]
@@ -46,7 +47,7 @@ def fixed_seed_labels(series: SeriesSet) -> DataFrame:
 
 def model_centres(series: SeriesSet, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     # The points feed every per-month fit and the labelling; write them once.
-    points = monthly_points(series).checkpoint(eager=True)
+    points = checkpointed(monthly_points(series))
     centres = km.fit_mllib_per_group(points, MONTH, "slope", k=K, max_iter=ROUNDS, seed=seed)
     return points, centres
 

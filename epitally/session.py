@@ -69,3 +69,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
 
+
+
+def checkpointed(df):
+    """``df`` written to the checkpoint folder (reliable, survives executor loss), lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

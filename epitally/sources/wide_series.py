@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.calendar import day_column_date
 from epitally.functions.names import entity_name, normalize_name
-from epitally.session import table_path
+from epitally.session import checkpointed, table_path
 
 # Position of the first day column; before it come province, country, lat and lon.
 FIRST_DAY_COLUMN = 4
@@ -41,7 +41,7 @@ class SeriesSet:
 
     def checkpointed(self) -> "SeriesSet":
         """The same set written to the checkpoint folder, for jobs that read it several times."""
-        return SeriesSet(self.df.checkpoint(eager=True), self.dates)
+        return SeriesSet(checkpointed(self.df), self.dates)
 
     def date_array(self) -> Column:
         # One SQL expression rather than one literal per day keeps plan building cheap.

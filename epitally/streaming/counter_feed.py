@@ -19,6 +19,7 @@ from epitally.functions.calendar import iso_week_year
 from epitally.plans import counters
 from epitally.sources import bulletins as src
 from epitally.streaming.tables import exists, stream_source_path, upsert, write_epoch
+from epitally.session import checkpointed
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def restate_weeks(spark: SparkSession, current_path: str, weekly_path: str, date
     wanted = F.array(*[F.struct(F.lit(y), F.lit(w)) for (y, w) in sorted(weeks)])
     restated = (counters.weekly_means(incr.filter(F.array_contains(wanted, week_keys)))
                 .withColumn("_week_part", F.concat_ws("-", F.col("year").cast("string"), "week")))
-    restated = restated.checkpoint(eager=True)
+    restated = checkpointed(restated)
     (restated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_week_part").parquet(weekly_path))
 

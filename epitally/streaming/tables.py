@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from epitally.session import checkpointed
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -48,7 +49,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, partition: str,
     if exists(spark, path):
         old = spark.read.parquet(path).filter(F.col(partition).isin(touched)).select(*batch.columns)
         combined = old.unionByName(batch)
-    merged = merge(combined).checkpoint(eager=True)
+    merged = checkpointed(merge(combined))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
