@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.plans import clusters, counters, exports, regional
 from epitally.session import build_session
 from epitally.sources.lookup import LOOKUP_SCHEMA, clean_lookup, read_lookup
-from epitally.sources.results import append_documents, publish_messages, write_results, write_staged
+from epitally.sources.results import append_documents, publish_messages, write_results, write_staged, write_table
 from epitally.sources.wide_series import load_series, read_wide_csv, series_set
 from epitally.streaming import counter_feed, topics
 
@@ -58,6 +58,15 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True)
         p.add_argument("--top", type=int, default=100)
         p.add_argument("--seed", type=int, default=1)
+    p = sub.add_parser("wide-series-long")
+    p.add_argument("--tables")
+    p.add_argument("--series-csv")
+    p.add_argument("--date-format", default="M/d/yy")
+    p.add_argument("--output", required=True)
+    p = sub.add_parser("death-lines")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--output", required=True, help="long table of valid lines")
+    p.add_argument("--quarantine", required=True, help="table of unreadable lines")
     p = sub.add_parser("counter-feed-current")
     p.add_argument("--tables", required=True)
     p.add_argument("--output", required=True, help="current table (created or updated)")
@@ -94,6 +103,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"epitally-{args.job}")
     if args.job in BATCH:
         write_results(BATCH[args.job](spark, args), args.output)
+    elif args.job == "wide-series-long":
+        long = _series(spark, args).long("cumulative").withColumnRenamed("cumulative", "value")
+        write_table(long.select("entity", "country", "date", "value"), args.output)
+    elif args.job == "death-lines":
+        from epitally.sources import series_lines as sl
+        raw = sl.read_series_lines(spark, args.tables)
+        write_table(sl.lines_long(sl.valid_lines(raw)), args.output)
+        write_table(sl.quarantined_lines(raw), args.quarantine)
     elif args.job == "counter-feed-current":
         from epitally.sources.bulletins import read_bulletins
         counter_feed.upsert_current(spark, read_bulletins(spark, args.tables), args.output,

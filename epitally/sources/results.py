@@ -25,6 +25,14 @@ def write_results(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_EXACT_CSV).option("header", "false").csv(path)
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """A parquet table; fails when ``path`` exists."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless result files back with their schema."""
     return spark.read.schema(schema).options(**_EXACT_CSV).option("header", "false") \
