@@ -34,15 +34,14 @@ def regional_stats(series: SeriesSet, lookup: DataFrame, top: int = 100, exact:
     """Weekly statistics of each continent's daily totals over the series admitted by the top list."""
     trends = ps.series_trends(series)
     leaders = ps.top_trends(trends, top)
-    admitted = ps.admitted_series(series.df, leaders)
-    matched = SeriesSet(with_continent(admitted, lookup), series.dates)
-    long = matched.df.select("continent", "entity", "country", "daily")
-    totals = ps.daily_totals(SeriesSet(long, series.dates).long_with("continent", "daily"), ["continent"])
+    admitted = ps.admitted_series(series.df.select("entity", "country", "daily"), leaders)
+    matched = with_continent(admitted, lookup).select("continent", "daily")
+    totals = ps.daily_totals(SeriesSet(matched, series.dates).long_with("continent", "daily"), ["continent"])
     return weekly_stats(totals, ["continent"], "date", "cases", exact=exact)
 
 
 def continent_totals(series: SeriesSet, lookup: DataFrame) -> DataFrame:
-    matched = with_continent(series.df.select("entity", "country", "daily"), lookup)
+    matched = with_continent(series.df.select("entity", "country", "daily"), lookup).select("continent", "daily")
     return ps.daily_totals(SeriesSet(matched, series.dates).long_with("continent", "daily"), ["continent"])
 
 
