@@ -24,7 +24,8 @@ def max_before(df: DataFrame, keys: list[str], order: str, value: str, out: str,
 
     ``order`` is an integer column that is unique within a key.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
+    # Exact integer division, so offsets beyond 2^53 still fall in the right block.
+    blocked = df.withColumn("_blk", F.expr(f"`{order}` div {int(block)}"))
     per_block = blocked.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier).alias("_prior"))

@@ -88,3 +88,14 @@ def test_max_before_equals_brute_force(spark):
         earlier = [t for (_, p2, o2, t) in rows if p2 == p and o2 < o]
         expected[(p, o)] = max(earlier) if earlier else None
     assert {(r.partition, r.offset): r.ahead for r in got.collect()} == expected
+
+
+def test_max_before_with_huge_offsets(spark):
+    base = dt.datetime(2023, 1, 1)
+    start = (1 << 62) - 5
+    rows = [("t", 0, start + i, base + dt.timedelta(hours=(i * 7) % 5)) for i in range(10)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, ts timestamp_ntz")
+    got = {r.offset: r.ahead for r in max_before(df, ["topic", "partition"], "offset", "ts", "ahead", block=3).collect()}
+    for (_, _, o, _) in rows:
+        earlier = [t for (_, _, o2, t) in rows if o2 < o]
+        assert got[o] == (max(earlier) if earlier else None)
