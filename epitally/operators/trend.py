@@ -28,9 +28,11 @@ def slope_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column)
 def array_slope(y: Column) -> Column:
     """Slope of the points (i, y[i]) for i = 0 .. size(y) - 1."""
     n = F.size(y).cast("long")
-    sy = F.aggregate(y, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    sxy = F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), F.lit(0).cast("long"),
-                      lambda acc, i: acc + i.cast("long") * F.get(y, i))
+    # Exact accumulators: sums of position times count can pass 2^63 for long
+    # series of large counts.
+    sy = F.aggregate(y, F.lit(0).cast(EXACT), lambda acc, v: (acc + v.cast(EXACT)).cast(EXACT))
+    sxy = F.aggregate(F.sequence(F.lit(0), F.size(y) - 1), F.lit(0).cast(EXACT),
+                      lambda acc, i: (acc + i.cast(EXACT) * F.get(y, i).cast(EXACT)).cast(EXACT))
     sx = (n * (n - 1)).cast(EXACT) / 2
     sxx = ((n - 1) * n * (n * 2 - 1)).cast(EXACT) / 6
     return F.when(n >= 2, slope_from_sums(n, sx.cast(EXACT), sy, sxx.cast(EXACT), sxy))
