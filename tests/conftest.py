@@ -46,7 +46,7 @@ def medium_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(os.path.join(data_root, "sf0.001")), "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()

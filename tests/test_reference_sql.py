@@ -25,8 +25,7 @@ def query_function(name):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, data_root, name, folder):
-    tables_dir = os.path.join(data_root, folder) if folder != "odd" else \
-        os.path.join(os.path.dirname(os.path.join(data_root, "sf0.001")), "odd")
+    tables_dir = os.path.join(data_root, folder)
     df = query_function(name)(spark, tables_dir)
     got = df.collect()
     expected = duck(tables_dir).execute(SQL[name]).fetchall()
