@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm import arrays
-from epitally.session import table_path
+from epitally.session import checkpointed, table_path
 
 WINDOW = 35
 #: Words of an anchor, the unit by which reference blocks are indexed.
@@ -95,17 +95,23 @@ def repeated_factors(docs: DataFrame) -> DataFrame:
     Each document is factored against the blocks of all documents, itself
     included.  A block whose anchor occurs once in the corpus is new text.
     Where all blocks with one anchor hold the same words, they continue a
-    copied factor and count as a whole.  Where they differ, a factor begins or
-    ends inside them, and each of their windows is looked up by itself.
+    copied factor and count as a whole.  Where they differ, factors begin or
+    end there: blocks with equal words still count as a whole, and the windows
+    of one of them and of all other blocks are looked up one by one.
     """
     blocks = reference_blocks(docs)
     known = (blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("boundary"))
              .where("n > 1").drop("n"))
-    hits = blocks.drop("content").join(known, "anchor").select("doc_id", "start", "windows", "boundary")
-    singles = _boundary_windows(docs, hits.where("boundary"))
+    hits = checkpointed(blocks.join(known, "anchor").select("content", "doc_id", "start", "windows", "boundary"))
+    edges = hits.where("boundary").drop("boundary")
+    kinds = edges.groupBy("content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    edges = checkpointed(edges.join(kinds, "content").select(
+        "doc_id", "start", "windows", (F.col("n") > 1).alias("copied"), (F.col("first") == F.struct("doc_id", "start")).alias("first")))
+    singles = _boundary_windows(docs, edges.where("first"))
     again = singles.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
-    return hits.where("not boundary").drop("boundary").union(
-        singles.join(again, "content").select("doc_id", "start", F.lit(1).alias("windows")))
+    place = ["doc_id", "start", "windows"]
+    return (hits.where("not boundary").select(place).union(edges.where("copied").select(place))
+            .union(singles.join(again, "content").select("doc_id", "start", F.lit(1).alias("windows"))))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
