@@ -144,7 +144,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
                 names=["doc_id", "text", "n_words", "n_removed"])
 
-    return texts.join(factors, "doc_id", "left").mapInArrow(run, "doc_id long, text string, n_words long, n_removed long")
+    # Both joins with the texts need the same rows in the same order, so Spark shuffles the texts once.
+    matched = texts.where("doc_id is not null").join(factors, "doc_id", "left")
+    nameless = texts.where("doc_id is null").withColumn("factors", F.lit(None).cast(matched.schema["factors"].dataType))
+    return matched.union(nameless).mapInArrow(run, "doc_id long, text string, n_words long, n_removed long")
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
