@@ -61,8 +61,11 @@ class CapFilters:
         return rows, names
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return np.array(lists.to_pylist(), dtype=np.float64)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one width as rows of length one, in double precision."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    rows = lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -78,7 +81,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     in blocks of those that pass the same filter; a few links whose vectors
     have no filter in common may be missed.
     """
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    rows = vectors.select("vec_id", "label", "embedding")
     sound = rows.where("vec_id is not null and label is not null and size(embedding) > 0").where(
         "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     marked = sound.withColumn("h1", F.xxhash64("embedding")).withColumn("h2", F.xxhash64(F.lit(1), "embedding"))
@@ -97,7 +101,6 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
             for width in np.unique(widths):
                 part = batch.take(pa.array(np.flatnonzero(widths == width)))
                 matrix = _matrix(part.column("embedding"))
-                matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
                 row, name = filters[width].passed(matrix)
                 cuts = np.searchsorted(row, np.arange(len(matrix) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -106,7 +109,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                     names=["vec_id", "label", "width", "copies", "embedding", "filters"])
 
     decoded = checkpointed(units.select("vec_id", "label", "width", "copies", "embedding").mapInArrow(
-        decode, "vec_id long, label int, width int, copies long, embedding array<double>, filters array<long>"))
+        decode, f"vec_id long, label int, width int, copies long, embedding {kind}, filters array<long>"))
     members = decoded.select("vec_id", "label", "width", F.explode("filters").alias("filter"))
     keys = ["label", "width", "filter"]
     blocks = paired_blocks(members, keys, "vec_id", BLOCK_ROWS)
@@ -115,7 +118,6 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         table = table.combine_chunks().sort_by("vec_id")
         ids, part, copies = (table.column(c).to_numpy() for c in ("vec_id", "part", "copies"))
         matrix = _matrix(table.column("embedding"))
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         a, b = np.nonzero(np.triu(matrix @ matrix.T >= least, 1))
         if table.column("block_i")[0] != table.column("block_j")[0]:
             a, b = a[part[a] != part[b]], b[part[a] != part[b]]

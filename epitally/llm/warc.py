@@ -8,6 +8,7 @@ store that pyarrow opens; on a cluster they must be shared.
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from collections.abc import Iterator
@@ -157,7 +158,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ArchivePart) -> Iterator[tuple]:
         store, folder = _store(self.path)
         for name in partition.files:
-            with store.open_input_file(f"{folder}/{name}") as stream:
+            with io.BufferedReader(store.open_input_file(f"{folder}/{name}"), 1 << 16) as stream:
                 yield from read_records(stream, self.wanted, self.with_payload)
 
 
