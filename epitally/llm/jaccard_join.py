@@ -107,14 +107,18 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 def _families(prefixes: DataFrame, order: int) -> DataFrame:
     """Per document the families it belongs to under one order.
 
-    A family is named for the smallest document that has a shared prefix
-    shingle.  Any two documents with a common prefix shingle have a family in
-    common.  Documents that share no prefix shingle drop out.
+    A family is named for one of the documents that have a shared prefix
+    shingle, the one with most exact copies and then the smallest id, so that
+    near copies of one text mostly meet in one family.  Any two documents with
+    a common prefix shingle have a family in common.  Documents that share no
+    prefix shingle drop out.
     """
-    rows = prefixes.select("doc_id", F.explode(f"prefix_{order}").alias("token"))
-    shared = (rows.groupBy("token").agg(F.min("doc_id").alias("family"), F.max("doc_id").alias("last"))
-              .where("family != last").drop("last"))
-    return rows.join(shared, "token").groupBy("doc_id").agg(F.collect_set("family").alias(f"families_{order}"))
+    rows = prefixes.select("doc_id", "copies", F.explode(f"prefix_{order}").alias("token"))
+    shared = (rows.groupBy("token")
+              .agg(F.max(F.struct("copies", -F.col("doc_id"))).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low != high").select("token", (-F.col("head.col2")).alias("family")))
+    return (rows.select("doc_id", "token").join(shared, "token")
+            .groupBy("doc_id").agg(F.collect_set("family").alias(f"families_{order}")))
 
 
 def _link_members(sets: list[np.ndarray], parts: np.ndarray, across: bool, percent: int) -> np.ndarray:
@@ -163,17 +167,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     prefixes = checkpointed(shingle_prefixes(docs, size, percent))
     slim = prefixes.select("doc_id", "n_shingles", "set_hash")
     filled = slim.where("doc_id is not null and n_shingles > 0")
-    firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
+    firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = filled.join(firsts, ["set_hash", "n_shingles"]).select("doc_id", "first")
 
-    members = firsts.select(F.col("first").alias("doc_id"))
+    members = firsts.select(F.col("first").alias("doc_id"), "copies")
     for order in range(ORDERS):
-        left = prefixes.join(members.select("doc_id"), "doc_id", "left_semi")
+        left = prefixes.select("doc_id", f"prefix_{order}").join(members.select("doc_id", "copies"), "doc_id")
         members = checkpointed(members.join(_families(left, order), "doc_id"))
-    for order in range(ORDERS):
-        members = members.withColumn(f"family_{order}", F.explode(f"families_{order}")).drop(f"families_{order}")
     keys = [f"family_{order}" for order in range(ORDERS)]
-    blocks = checkpointed(paired_blocks(members, keys, "doc_id", BLOCK_ROWS))
+    for order, key in enumerate(keys):
+        members = members.withColumn(key, F.explode(f"families_{order}")).drop(f"families_{order}")
+    met = members.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = members.join(met, keys).select("doc_id", "family_0").distinct()
+    blocks = checkpointed(paired_blocks(members, ["family_0"], "doc_id", BLOCK_ROWS))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
@@ -191,7 +197,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
     wanted = docs.join(blocks.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, tokens binary")
-    links = (blocks.join(wanted, "doc_id").groupBy(*keys, "block_i", "block_j").applyInArrow(compare, "a long, b long"))
+    links = (blocks.join(wanted, "doc_id").groupBy("family_0", "block_i", "block_j").applyInArrow(compare, "a long, b long"))
     components = connected_components(links.union(copies.where("doc_id != first")))
     return (slim.join(components, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

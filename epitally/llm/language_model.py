@@ -14,7 +14,7 @@ from epitally.llm.context_tree import DEPTH, EDGE, ContextTree
 from epitally.session import checkpointed, table_path
 
 #: Contexts of each length that the tree may hold: those with at least this part of all bytes.
-CONTEXTS = 1 << 13
+CONTEXTS = 1 << 12
 #: Most frequent words that tasks look up by themselves; all others are joined.
 FREQUENT = 1 << 18
 _END_WORD = np.uint64(1)
