@@ -15,6 +15,7 @@ from epitally.llm.components import connected_components
 from epitally.session import checkpointed, table_path
 
 ORDERS = 2
+PREFIXES = [f"prefix_{order}" for order in range(ORDERS)]
 #: Most frequent shingles that all orders put last; this bounds what is broadcast.
 FREQUENT = 1 << 17
 BLOCK_ROWS = 512
@@ -67,11 +68,12 @@ def _needed(size: int, percent: int) -> int:
 
 
 def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, a hash of its whole set, and its prefix under each order.
+    """Per document: ``n_shingles``, a hash of its whole set, and its sorted prefix under each order.
 
     An order puts frequent shingles last and shuffles the others by a hash of
     its own.  Two sets that are similar enough share a shingle in the first
-    ``n - needed + 1`` of each, whatever the order.
+    ``n - needed + 1`` of each, whatever the order.  ``common`` counts the
+    frequent ones.
     """
     frequent = _frequent(docs, size)
     by_value = np.argsort(frequent)
@@ -83,65 +85,79 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             tokens, ranges = _shingles(batch.column("text"), size)
             late = np.zeros(len(tokens), dtype=np.uint64)
             known = arrays.members(tokens, values)
-            late[known] = (ranks[np.searchsorted(values, tokens[known])] + np.uint64(1)) << np.uint64(46)
-            keys = [(arrays.mixed(tokens, order + 11) >> np.uint64(18)) for order in range(ORDERS)]
-            keys = [np.where(late > 0, late | (key >> np.uint64(1)), key >> np.uint64(1)) for key in keys]
-            counts, sets, prefixes = [], [], [[] for _ in keys]
+            late[known] = (ranks[np.searchsorted(values, tokens[known])] + np.uint64(1)) << np.uint64(45)
+            keys = [late | arrays.mixed(tokens, order + 11) >> np.uint64(19) for order in range(ORDERS)]
+            counts, common, sets, prefixes = [], [], [], [[] for _ in keys]
             for a, b in zip(ranges[:-1], ranges[1:]):
                 own, first = np.unique(tokens[a:b], return_index=True)
                 counts.append(len(own))
+                common.append(int((late[a:b][first] > 0).sum()))
                 sets.append(int(arrays.mixed(own, 5).sum(dtype=np.uint64)))
                 length = len(own) - _needed(len(own), percent) + 1 if len(own) else 0
                 for key, out in zip(keys, prefixes):
-                    chosen = np.argpartition(key[a:b][first], length - 1)[:length] if length else []
-                    out.append((own[chosen] >> np.uint64(16)).astype(np.int64) if length else np.empty(0, np.int64))
+                    out.append(np.sort(key[a:b][first])[:length].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)),
-                 *(pa.array(p, pa.list_(pa.int64())) for p in prefixes)],
-                names=["doc_id", "n_shingles", "set_hash", *(f"prefix_{i}" for i in range(ORDERS))])
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(common, pa.int64()),
+                 pa.array(np.array(sets, np.uint64).view(np.int64)), *(pa.array(p, pa.list_(pa.int64())) for p in prefixes)],
+                names=["doc_id", "n_shingles", "common", "set_hash", *PREFIXES])
 
-    columns = ", ".join(f"prefix_{i} array<long>" for i in range(ORDERS))
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_shingles long, set_hash long, {columns}")
+    columns = ", ".join(f"{name} array<long>" for name in PREFIXES)
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_shingles long, common long, set_hash long, {columns}")
 
 
-def _families(prefixes: DataFrame, order: int) -> DataFrame:
-    """Per document the families it belongs to under one order.
+def _families(prefixes: DataFrame) -> DataFrame:
+    """The families each document belongs to: ``doc_id``, ``family``.
 
-    A family is named for one of the documents that have a shared prefix
-    shingle, the one with most exact copies and then the smallest id, so that
-    near copies of one text mostly meet in one family.  Any two documents with
-    a common prefix shingle have a family in common.  Documents that share no
-    prefix shingle drop out.
+    A family is named for one of the documents that have a prefix shingle in
+    common: the one with most frequent shingles, then the smallest id.  The
+    text that others were copied from has most, so its copies mostly meet in
+    one family.  Any two documents with a common prefix shingle have a family
+    in common; documents that share none drop out.
     """
-    rows = prefixes.select("doc_id", "copies", F.explode(f"prefix_{order}").alias("token"))
+    rows = prefixes.select("doc_id", "common", F.explode(PREFIXES[0]).alias("token"))
     shared = (rows.groupBy("token")
-              .agg(F.max(F.struct("copies", -F.col("doc_id"))).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low != high").select("token", (-F.col("head.col2")).alias("family")))
-    return (rows.select("doc_id", "token").join(shared, "token")
-            .groupBy("doc_id").agg(F.collect_set("family").alias(f"families_{order}")))
+              .agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low != high").select("token", (-F.col("head.id")).alias("family")))
+    return rows.select("doc_id", "token").join(shared, "token").select("doc_id", "family").distinct()
 
 
-def _link_members(sets: list[np.ndarray], parts: np.ndarray, across: bool, percent: int) -> np.ndarray:
-    """The first member that each member of a block can reach by links within it."""
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets of a block have in common."""
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
     values, token = np.unique(np.concatenate(sets), return_inverse=True)
-    member = np.repeat(np.arange(n), sizes)
+    member = np.repeat(np.arange(n), [len(s) for s in sets])
     often = np.bincount(token, minlength=len(values)) > 1
-    column = np.cumsum(often) - 1
-    member, column = member[often[token]], column[token][often[token]]
-    shared = np.zeros((n, n), dtype=np.float32)
+    column = (np.cumsum(often) - 1)[token[often[token]]]
+    member = member[often[token]]
     order = np.argsort(column, kind="stable")
     member, column = member[order], column[order]
+    shared = np.zeros((n, n), dtype=np.float32)
     for start in range(0, int(often.sum()), 2048):
         a, b = np.searchsorted(column, [start, start + 2048])
-        part = np.zeros((n, 2048), dtype=np.float32)
+        part = np.zeros((n, min(2048, int(column[b - 1]) - start + 1)), dtype=np.float32)
         part[member[a:b], column[a:b] - start] = 1
         shared += part @ part.T
-    shared = shared.astype(np.int64)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    if across:
-        linked &= parts[:, None] != parts[None, :]
+    return shared.astype(np.int64)
+
+
+def _may_link(prefixes: list[list[np.ndarray]], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which two members can be similar enough, by their prefixes under every order.
+
+    Up to the place where the shorter-reaching prefix ends, both sets are fully
+    known; at most all that either has left after it can still be in common.
+    """
+    possible = ~np.eye(len(sizes), dtype=bool)
+    for own in prefixes:
+        last = np.array([keys[-1] for keys in own])
+        left = sizes[:, None] - np.stack([np.searchsorted(keys, last, side="right") for keys in own])
+        most = _shared_counts(own) + np.minimum(left, left.T)
+        possible &= (100 + percent) * most >= percent * (sizes[:, None] + sizes[None, :])
+    return possible
+
+
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first member that each member of a block reaches by links within it."""
+    n = len(linked)
     root = np.arange(n)
     while True:
         least = np.minimum(root, np.where(linked, root[None, :], n).min(axis=1))
@@ -159,45 +175,57 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     document reaches by links, for every row.  Texts without words, nulls
     included, are linked with nothing, and so are rows without an id.
 
-    Documents with equal sets count as one.  Of the others, only those are
-    compared that have a family in common under every token order.  They meet
-    in blocks of bounded size, where their sets are compared exactly.
+    Documents with equal sets count as one.  The others meet in families that
+    share prefix shingles under the first order, in blocks of bounded size.
+    Only those that some other member may be linked with under every order are
+    then compared exactly, by their whole sets.
     """
     docs = docs.select("doc_id", "text")
     prefixes = checkpointed(shingle_prefixes(docs, size, percent))
     slim = prefixes.select("doc_id", "n_shingles", "set_hash")
     filled = slim.where("doc_id is not null and n_shingles > 0")
-    firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = filled.join(firsts, ["set_hash", "n_shingles"]).select("doc_id", "first")
-
-    members = firsts.select(F.col("first").alias("doc_id"), "copies")
-    for order in range(ORDERS):
-        left = prefixes.select("doc_id", f"prefix_{order}").join(members.select("doc_id", "copies"), "doc_id")
-        members = checkpointed(members.join(_families(left, order), "doc_id"))
-    keys = [f"family_{order}" for order in range(ORDERS)]
-    for order, key in enumerate(keys):
-        members = members.withColumn(key, F.explode(f"families_{order}")).drop(f"families_{order}")
-    met = members.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = members.join(met, keys).select("doc_id", "family_0").distinct()
-    blocks = checkpointed(paired_blocks(members, ["family_0"], "doc_id", BLOCK_ROWS))
+    members = checkpointed(_families(prefixes.where("doc_id is not null")).join(
+        firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    block = ["family", "block_i", "block_j"]
+
+    def across(table: pa.Table) -> np.ndarray:
+        """Pairs that this block is to compare."""
+        part = table.column("part").to_numpy()
+        whole = table.column("block_i")[0] == table.column("block_j")[0]
+        return (part[:, None] != part[None, :]) | whole
+
+    def narrow(table: pa.Table) -> pa.Table:
+        own = [[np.asarray(x.values) for x in table.column(name)] for name in PREFIXES]
+        possible = _may_link(own, table.column("n_shingles").to_numpy(), percent) & across(table)
+        return table.filter(pa.array(possible.any(axis=1))).select(["doc_id", "part", *block])
+
+    narrowed = checkpointed(
+        paired_blocks(members, ["family"], "doc_id", BLOCK_ROWS)
+        .join(prefixes.select("doc_id", "n_shingles", *PREFIXES).dropDuplicates(["doc_id"]), "doc_id")
+        .groupBy(*block).applyInArrow(narrow, "doc_id long, part int, family long, block_i int, block_j int"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             tokens, ranges = _shingles(batch.column("text"), size)
             own = [np.unique(tokens[a:b]).tobytes() for a, b in zip(ranges[:-1], ranges[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], names=["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("blocks"), pa.array(own, pa.binary())], names=["doc_id", "blocks", "tokens"])
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        order = np.argsort(ids)
-        own = table.column("tokens").to_pylist()
-        across = table.column("block_i")[0] != table.column("block_j")[0]
-        root = _link_members([np.frombuffer(own[i], np.uint64) for i in order], table.column("part").to_numpy()[order], across, percent)
-        ids, moved = ids[order], np.flatnonzero(root != np.arange(len(ids)))
+        table = table.sort_by("doc_id")
+        own = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("tokens")]
+        sizes, shared = np.array([len(x) for x in own]), _shared_counts(own)
+        linked = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)) & across(table)
+        root, ids = _first_reached(linked), table.column("doc_id").to_numpy()
+        moved = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    wanted = docs.join(blocks.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, tokens binary")
-    links = (blocks.join(wanted, "doc_id").groupBy("family_0", "block_i", "block_j").applyInArrow(compare, "a long, b long"))
+    wanted = narrowed.groupBy("doc_id").agg(F.collect_list(F.struct("part", *block)).alias("blocks"))
+    links = (docs.join(wanted, "doc_id")
+             .mapInArrow(sets, f"doc_id long, blocks {wanted.schema['blocks'].dataType.simpleString()}, tokens binary")
+             .select("doc_id", "tokens", F.inline("blocks")).groupBy(*block).applyInArrow(compare, "a long, b long"))
     components = connected_components(links.union(copies.where("doc_id != first")))
     return (slim.join(components, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
