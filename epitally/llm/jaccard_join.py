@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -175,8 +176,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     document reaches by links, for every row.  Texts without words, nulls
     included, are linked with nothing, and so are rows without an id.
 
-    Documents with equal sets count as one.  The others meet in families that
-    share prefix shingles under the first order, in blocks of bounded size.
+    Documents with equal sets count as one.  Those of the others with
+    like sizes meet in families that share prefix shingles under the first
+    order, in blocks of bounded size.
     Only those that some other member may be linked with under every order are
     then compared exactly, by their whole sets.
     """
@@ -186,9 +188,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     filled = slim.where("doc_id is not null and n_shingles > 0")
     firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = filled.join(firsts, ["set_hash", "n_shingles"]).select("doc_id", "first")
-    members = checkpointed(_families(prefixes.where("doc_id is not null")).join(
-        firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
-    block = ["family", "block_i", "block_j"]
+    # Sets that are similar enough have like sizes: they stand in the same band or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent))).cast("int")
+    members = checkpointed(_families(prefixes.where("doc_id is not null"))
+                           .join(firsts.select(F.col("first").alias("doc_id"), band.alias("band")), "doc_id")
+                           .select("doc_id", "family", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
+    block = ["family", "band", "block_i", "block_j"]
 
     def across(table: pa.Table) -> np.ndarray:
         """Pairs that this block is to compare."""
@@ -202,9 +207,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return table.filter(pa.array(possible.any(axis=1))).select(["doc_id", "part", *block])
 
     narrowed = checkpointed(
-        paired_blocks(members, ["family"], "doc_id", BLOCK_ROWS)
+        paired_blocks(members, ["family", "band"], "doc_id", BLOCK_ROWS)
         .join(prefixes.select("doc_id", "n_shingles", *PREFIXES).dropDuplicates(["doc_id"]), "doc_id")
-        .groupBy(*block).applyInArrow(narrow, "doc_id long, part int, family long, block_i int, block_j int"))
+        .groupBy(*block).applyInArrow(narrow, "doc_id long, part int, family long, band int, block_i int, block_j int"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
