@@ -92,6 +92,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = checkpointed(corpus_counts(training))
     words = counts.where(f"kind = {_WORD}").select("key", "n")
     n_train, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ends = training.count()
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
     keys, numbers = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(keys)
@@ -108,7 +109,6 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             found = arrays.members(tokens, known)
             seen = np.zeros(len(tokens), dtype=np.int64)
             seen[found] = number[np.searchsorted(known, tokens[found])]
-            ends = int(number[known == _END_WORD].sum())
             n_tokens = np.diff(ranges) + 1
             base = arrays.sums(np.log10(seen + 1.0), ranges) + np.log10(ends + 1.0) + n_tokens * unseen
             rare = np.flatnonzero(seen == 0)
