@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed only by ASCII digits: no spaces, no decimal point.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # The form of a count cell in the wide CSV files: an optional minus and ASCII digits.
-COUNT_DIGITS = r"^-?[0-9]+$"
+COUNT_DIGITS = r"^-?[0-9]+\z"
 
 
 def signed_digits(c: Column) -> Column:

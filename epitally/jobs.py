@@ -10,12 +10,15 @@ output folders and a checkpoint folder, and run until stopped (or, with
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.plans import clusters, counters, exports, regional
 from epitally.session import build_session
+from epitally.sources.bulletins import read_bulletins_csv
 from epitally.sources.lookup import LOOKUP_SCHEMA, clean_lookup, read_lookup
 from epitally.sources.results import append_documents, publish_messages, write_results, write_staged, write_table
 from epitally.sources.wide_series import load_series, read_wide_csv, series_set
@@ -24,7 +27,8 @@ from epitally.streaming import counter_feed, topics
 
 def _series(spark: SparkSession, args):
     if args.series_csv:
-        return series_set(read_wide_csv(spark, args.series_csv, args.date_format))
+        tables = [read_wide_csv(spark, path, args.date_format) for path in args.series_csv]
+        return series_set(reduce(DataFrame.unionByName, tables))
     return load_series(spark, args.tables)
 
 
@@ -34,11 +38,18 @@ def _lookup(spark: SparkSession, args) -> DataFrame:
     return clean_lookup(read_lookup(spark, args.tables))
 
 
+def _weekly_means(spark: SparkSession, args) -> DataFrame:
+    if not args.feed_csv:
+        return counters.weekly_counter_means(spark, args.tables)
+    current = counters.current_from_raw(read_bulletins_csv(spark, args.feed_csv))
+    return counters.weekly_means(counters.daily_increments(current))
+
+
 BATCH: dict[str, Callable[[SparkSession, argparse.Namespace], DataFrame]] = {
-    "weekly-counter-means": lambda s, a: counters.weekly_counter_means(s, a.tables),
-    "regional-weekly-stats": lambda s, a: regional.regional_stats(_series(s, a).checkpointed(), _lookup(s, a), a.top),
-    "monthly-trend-clusters": lambda s, a: clusters.fixed_seed_labels(_series(s, a)),
-    "monthly-trend-clusters-model": lambda s, a: clusters.model_labels(_series(s, a), a.seed),
+    "weekly-counter-means": _weekly_means,
+    "regional-weekly-stats": lambda s, a: regional.regional_stats(_series(s, a).checkpointed(), _lookup(s, a), a.top or 100),
+    "monthly-trend-clusters": lambda s, a: clusters.fixed_seed_labels(_series(s, a), a.top or clusters.TOP),
+    "monthly-trend-clusters-model": lambda s, a: clusters.model_labels(_series(s, a), a.seed, a.top or clusters.TOP),
 }
 
 
@@ -52,15 +63,16 @@ def main(argv: list[str] | None = None) -> None:
     for name in BATCH:
         p = sub.add_parser(name)
         p.add_argument("--tables", help="folder of parquet tables")
-        p.add_argument("--series-csv", help="wide CSV files of cumulative series (header dates)")
+        p.add_argument("--series-csv", nargs="+", help="wide CSV files of cumulative series (header dates)")
         p.add_argument("--date-format", default="M/d/yy")
+        p.add_argument("--feed-csv", help="CSV files of daily bulletins, for the weekly counter means")
         p.add_argument("--lookup-csv", help="CSV lookup with columns name, region")
         p.add_argument("--output", required=True)
-        p.add_argument("--top", type=int, default=100)
+        p.add_argument("--top", type=int, help="places in the ranking (100, for clusters 50)")
         p.add_argument("--seed", type=int, default=1)
     p = sub.add_parser("wide-series-long")
     p.add_argument("--tables")
-    p.add_argument("--series-csv")
+    p.add_argument("--series-csv", nargs="+")
     p.add_argument("--date-format", default="M/d/yy")
     p.add_argument("--output", required=True)
     p = sub.add_parser("death-lines")
@@ -71,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--output", required=True, help="current table (created or updated)")
     p.add_argument("--quarantine")
-    p.add_argument("--batch-id", type=int, default=0)
+    p.add_argument("--batch-id", type=int, help="a delivery's number; one that is sent again replaces its quarantine")
     p = sub.add_parser("stage-counter-feed")
     p.add_argument("--tables", required=True)
     p.add_argument("--output", required=True)
@@ -114,7 +126,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "counter-feed-current":
         from epitally.sources.bulletins import read_bulletins
         counter_feed.upsert_current(spark, read_bulletins(spark, args.tables), args.output,
-                                    args.quarantine, args.batch_id)
+                                    args.quarantine, time.time_ns() if args.batch_id is None else args.batch_id)
     elif args.job == "stage-counter-feed":
         write_staged(counters.stage_counter_feed(spark, args.tables), args.output)
     elif args.job == "publish-results":

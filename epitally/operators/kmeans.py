@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitally.operators.joins import small_side
 from epitally.operators.ranking import rank_within_groups
 from epitally.session import checkpointed
 
@@ -134,25 +133,16 @@ def lloyd_distributed(points: DataFrame, groups: list[str], value: str, k: int =
                       rounds: int = 10) -> tuple[DataFrame, DataFrame]:
     """(labelled points, centroids) for groups of any size.
 
-    Points are checkpointed once; each round joins them with the centre table
-    (k values per group, broadcast after a size check) and aggregates the k
-    sums and counts per group in one map-side combined aggregate.  When the
-    centre table is proven small its values stay on the driver between
-    rounds, as MLlib's k-means does; otherwise the new centre table is
-    checkpointed every round so that the plan stays small.
+    Points are checkpointed once.  There are k centres per group and few
+    groups (calendar months), so the driver keeps them between rounds, as
+    MLlib's k-means does, and each round is one pass over the points with a
+    map-side combined aggregate of k sums and counts per group.
     """
     pts = checkpointed(points)
     centres = checkpointed(distributed_seeds(pts, groups, value, k))
     x = F.col(value)
-    # The centre table has one row per group in every round, so its size is
-    # checked once and the decision reused.
-    small = small_side(centres) is not centres
-
-    def shipped(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     def round_sums(current: DataFrame) -> DataFrame:
-        assigned = pts.join(shipped(current), groups).withColumn("_j", nearest_index(F.col("centres"), x))
+        assigned = pts.join(F.broadcast(current), groups).withColumn("_j", nearest_index(F.col("centres"), x))
         # One map-side combined aggregate per round: the sum and count of each
         # centre's points, as 2k columns per group.
         stats = []
@@ -161,28 +151,17 @@ def lloyd_distributed(points: DataFrame, groups: list[str], value: str, k: int =
             stats += [F.sum(F.when(mine, x)).alias(f"_s{j}"), F.count(F.when(mine, F.lit(1))).alias(f"_c{j}")]
         return assigned.groupBy(*groups).agg(*stats)
 
-    if small:
-        # Like MLlib's k-means, keep the k centres per group on the driver
-        # between rounds (their number is proven small) and ship them to the
-        # tasks as a local table: each round is one pass over the points.
-        spark = points.sparkSession
-        schema = centres.schema
-        state = {tuple(r[g] for g in groups): list(r["centres"]) for r in centres.collect()}
-        for _ in range(rounds):
-            current = spark.createDataFrame([(*key, cs) for key, cs in state.items()], schema)
-            for r in round_sums(current).collect():
-                key = tuple(r[g] for g in groups)
-                state[key] = [r[f"_s{j}"] / r[f"_c{j}"] if r[f"_c{j}"] else state[key][j] for j in range(k)]
-        centres = spark.createDataFrame([(*key, cs) for key, cs in state.items()], schema)
-    else:
-        for _ in range(rounds):
-            sums = round_sums(centres)
-            moved = [F.when(F.col(f"_c{j}") > 0, F.col(f"_s{j}") / F.col(f"_c{j}"))
-                     .otherwise(F.get(F.col("centres"), j)) for j in range(k)]
-            new = centres.join(sums, groups, "left").select(*groups, F.array(*moved).alias("centres"))
-            centres = checkpointed(new)
+    spark = points.sparkSession
+    schema = centres.schema
+    state = {tuple(r[g] for g in groups): list(r["centres"]) for r in centres.collect()}
+    for _ in range(rounds):
+        current = spark.createDataFrame([(*key, cs) for key, cs in state.items()], schema)
+        for r in round_sums(current).collect():
+            key = tuple(r[g] for g in groups)
+            state[key] = [r[f"_s{j}"] / r[f"_c{j}"] if r[f"_c{j}"] else state[key][j] for j in range(k)]
+    centres = spark.createDataFrame([(*key, cs) for key, cs in state.items()], schema)
     model = centres.withColumn("numbers", cluster_numbers(F.col("centres")))
-    labelled = (pts.join(shipped(model), groups)
+    labelled = (pts.join(F.broadcast(model), groups)
                 .withColumn("cluster", F.get(F.col("numbers"), nearest_index(F.col("centres"), x)).cast("int"))
                 .drop("centres", "numbers"))
     counts = labelled.groupBy(*groups, "cluster").agg(F.count(F.lit(1)).alias("points"))
@@ -200,13 +179,13 @@ def label_by_centres(points: DataFrame, centres: DataFrame, groups: list[str], v
 
     ``centres`` has one row per group and cluster number with column
     ``centroid``; it is gathered per group into an array ordered by number
-    (k values) and broadcast after a size check.
+    (k values) and broadcast.
     """
     arrays = (centres.groupBy(*groups)
               .agg(F.array_sort(F.collect_list(F.struct("cluster", "centroid"))).alias("_c"))
               .select(*groups, F.transform("_c", lambda c: c["centroid"]).alias("_cs"),
                       F.transform("_c", lambda c: c["cluster"]).alias("_ids")))
-    return (points.join(small_side(arrays), groups)
+    return (points.join(F.broadcast(arrays), groups)
             .withColumn("cluster", F.get(F.col("_ids"), nearest_index(F.col("_cs"), F.col(value))).cast("int"))
             .drop("_cs", "_ids"))
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import small_side
 from epitally.session import checkpointed
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -65,7 +64,7 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     if group_size:
         seg = seg.withColumn(group_size, F.sum("_cnt").over(by_group))
     seg = seg.drop("_cnt")
-    out = (tagged.join(small_side(seg), ["_pid", *groups])
+    out = (tagged.join(seg, ["_pid", *groups])
            .withColumn(rank, F.col("_offset") + F.col("_idx") - F.col("_first") + 1)
            .drop("_pid", "_idx", "_first", "_offset"))
     return out

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import small_side
 
 DEFAULT_BLOCK = 100_000
 
@@ -31,5 +30,5 @@ def max_before(df: DataFrame, keys: list[str], order: str, value: str, out: str,
     prior = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier).alias("_prior"))
     inside = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local", F.max(value).over(inside))
-    joined = local.join(small_side(prior), [*keys, "_blk"], "left")
+    joined = local.join(prior, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.greatest("_local", "_prior")).drop("_blk", "_local", "_prior")

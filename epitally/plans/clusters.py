@@ -40,20 +40,20 @@ def as_cluster_rows(labels: DataFrame) -> DataFrame:
     return labels.select("year", "month", F.col("entity").alias("state"), "country", "cluster")
 
 
-def fixed_seed_labels(series: SeriesSet) -> DataFrame:
-    model = fixed_seed_model(monthly_points(series))
+def fixed_seed_labels(series: SeriesSet, top: int = TOP) -> DataFrame:
+    model = fixed_seed_model(monthly_points(series, top))
     return as_cluster_rows(km.bounded_labels(model, MONTH, "slope", PLACE))
 
 
-def model_centres(series: SeriesSet, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def model_centres(series: SeriesSet, seed: int = 1, top: int = TOP) -> tuple[DataFrame, DataFrame]:
     # The points feed every per-month fit and the labelling; write them once.
-    points = checkpointed(monthly_points(series))
+    points = checkpointed(monthly_points(series, top))
     centres = km.fit_mllib_per_group(points, MONTH, "slope", k=K, max_iter=ROUNDS, seed=seed)
     return points, centres
 
 
-def model_labels(series: SeriesSet, seed: int = 1) -> DataFrame:
-    points, centres = model_centres(series, seed)
+def model_labels(series: SeriesSet, seed: int = 1, top: int = TOP) -> DataFrame:
+    points, centres = model_centres(series, seed, top)
     return as_cluster_rows(km.label_by_centres(points, centres, MONTH, "slope"))
 
 

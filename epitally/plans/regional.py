@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import small_side
 from epitally.operators.ranking import top_k_per_group
 from epitally.operators.stats import weekly_stats
 from epitally.plans import series as ps
@@ -27,7 +26,7 @@ def with_continent(df: DataFrame, lookup: DataFrame, how: str = "inner") -> Data
     A country listed under two continents yields a row for each; ``how='left'``
     keeps unmatched rows with a null continent.
     """
-    return df.join(small_side(lookup), "country", how)
+    return df.join(lookup, "country", how)
 
 
 def regional_stats(series: SeriesSet, lookup: DataFrame, top: int = 100, exact: bool = False) -> DataFrame:
@@ -63,7 +62,7 @@ def unmatched_series_countries(spark: SparkSession, tables_dir: str) -> DataFram
     """Series countries without a lookup entry, with their number of places."""
     series = load_series(spark, tables_dir)
     countries = region_lookup_clean(spark, tables_dir).select("country").distinct()
-    return (series.df.join(small_side(countries), "country", "left_anti")
+    return (series.df.join(countries, "country", "left_anti")
             .groupBy("country").agg(F.count_distinct("entity").alias("series")))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from epitally.functions.names import entity_name, normalize_name
 from epitally.functions.numbers import COUNT_DIGITS
 from epitally.functions.text import split_csv_line, strip_one_cr
-from epitally.operators.joins import small_side
 from epitally.session import table_path
 
 FIRST_COUNT_FIELD = 5  # 1-based position of the first count field
@@ -40,7 +39,7 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     headers = (lines.filter(is_header).dropDuplicates(["file"])
                .select("file", F.col("line").alias("_header"),
                        split_csv_line(F.col("line")).alias("header_fields")))
-    data = (lines.filter(~is_header).join(small_side(headers), "file", "left")
+    data = (lines.filter(~is_header).join(headers, "file", "left")
             .filter((F.trim(F.col("line")) != "") & ~F.col("line").eqNullSafe(F.col("_header"))))
     data = data.withColumn("fields", split_csv_line(F.col("line")))
     n = F.size("fields")

@@ -77,7 +77,7 @@ def day_columns(raw: DataFrame) -> list[str]:
 
 def series_set(raw: DataFrame) -> SeriesSet:
     """Deduplicate, normalise and add up raw wide rows into one series per place."""
-    days = day_columns(raw)
+    days = sorted(day_columns(raw), key=day_column_date)
     dates = tuple(day_column_date(c) for c in days)
     province, country = raw.columns[0], raw.columns[1]
     # Country is never null in a valid feed; stating the null filters here makes
@@ -117,10 +117,14 @@ def read_wide_csv(spark: SparkSession, path: str, date_format: str = "M/d/yy") -
 
     Header cells from the fifth on are dates in ``date_format``; they are
     renamed to ``d_yyyy_MM_dd``.  Cells are cast strictly: a count that is not
-    an integer fails the job.
+    an integer fails the job.  Copies of the header line are dropped, and a
+    doubled quote in a quoted cell is one quote.  Files below ``path`` must have
+    the same header, or the job fails; read others by themselves.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+            .option("enforceSchema", False).csv(path))
     cols = text.columns
+    text = text.filter(~F.col(f"`{cols[-1]}`").eqNullSafe(cols[-1]))
     renamed = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(cols[:FIRST_DAY_COLUMN])]
     out = []
     for c in cols[FIRST_DAY_COLUMN:]:

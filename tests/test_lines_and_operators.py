@@ -11,9 +11,12 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from epitally.functions.numbers import lenient_long
+from epitally.functions.text import split_csv_line
 from epitally.operators.ranking import rank_within_groups, top_k_per_group
 from epitally.operators.running import max_before
 from epitally.sources import series_lines as sl
+from epitally.sources.wide_series import read_wide_csv, series_set
 
 HEADER = "province,country,lat,lon,1/30/20,1/31/20"
 
@@ -99,3 +102,24 @@ def test_max_before_with_huge_offsets(spark):
     for (_, _, o, _) in rows:
         earlier = [t for (_, _, o2, t) in rows if o2 < o]
         assert got[o] == (max(earlier) if earlier else None)
+
+
+def test_long_quoted_fields_and_inner_quotes_split(spark):
+    long = "x" * 50_000
+    rows = [(f'"{long}",1',), ('"ab"cd,e',), ('ab"c,d",e',), ("",), (",",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "line string").select(split_csv_line(F.col("line"))).collect()]
+    assert got == [[long, "1"], ["abcd", "e"], ["abc,d", "e"], [""], ["", ""]]
+
+
+def test_integers_with_line_breaks_are_refused(spark):
+    rows = [("123\n",), ("7\r",), ("+5",), (None,)]
+    got = [tuple(r) for r in spark.createDataFrame(rows, "c string").select(*lenient_long("c")).collect()]
+    assert got == [(0, False), (0, False), (5, True), (0, False)]
+
+
+def test_wide_csv_quotes_header_copies_and_unsorted_days(spark, scratch):
+    with open(f"{scratch}/wide.csv", "w") as out:
+        header = "Province/State,Country/Region,Lat,Long,1/3/23,1/1/23,1/2/23\n"
+        out.write(header + '"Say ""Hi"", x",Land,0,0,9,1,4\n' + header)
+    rows = series_set(read_wide_csv(spark, f"{scratch}/wide.csv")).df.collect()
+    assert [(list(r["cumulative"]), list(r["daily"])) for r in rows] == [([1, 4, 9], [1, 3, 5])]
