@@ -68,8 +68,20 @@ def _needed(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """A bit map of a set, with at least one bit for each member: which cells hold an odd number of them.
+
+    Every cell in which two sketches differ holds a member that only one set
+    has.  Half of a sketch XORed with the other half is the sketch of half the
+    width.
+    """
+    width = max(64, 1 << max(len(tokens) - 1, 0).bit_length())
+    cells = (arrays.mixed(tokens, 7) >> np.uint64(20)).astype(np.int64) & (width - 1)
+    return np.packbits((np.bincount(cells, minlength=width) & 1).astype(np.uint8)).tobytes()
+
+
 def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, a hash of its whole set, and its sorted prefix under each order.
+    """Per document: ``n_shingles``, a hash and a sketch of its whole set, and its sorted prefix under each order.
 
     An order puts frequent shingles last and shuffles the others by a hash of
     its own.  Two sets that are similar enough share a shingle in the first
@@ -88,22 +100,25 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             known = arrays.members(tokens, values)
             late[known] = (ranks[np.searchsorted(values, tokens[known])] + np.uint64(1)) << np.uint64(45)
             keys = [late | arrays.mixed(tokens, order + 11) >> np.uint64(19) for order in range(ORDERS)]
-            counts, common, sets, prefixes = [], [], [], [[] for _ in keys]
+            counts, common, sets, sketches, prefixes = [], [], [], [], [[] for _ in keys]
             for a, b in zip(ranges[:-1], ranges[1:]):
                 own, first = np.unique(tokens[a:b], return_index=True)
                 counts.append(len(own))
                 common.append(int((late[a:b][first] > 0).sum()))
                 sets.append(int(arrays.mixed(own, 5).sum(dtype=np.uint64)))
+                sketches.append(_sketch(own))
                 length = len(own) - _needed(len(own), percent) + 1 if len(own) else 0
                 for key, out in zip(keys, prefixes):
                     out.append(np.sort(key[a:b][first])[:length].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(common, pa.int64()),
-                 pa.array(np.array(sets, np.uint64).view(np.int64)), *(pa.array(p, pa.list_(pa.int64())) for p in prefixes)],
-                names=["doc_id", "n_shingles", "common", "set_hash", *PREFIXES])
+                 pa.array(np.array(sets, np.uint64).view(np.int64)), pa.array(sketches, pa.binary()),
+                 *(pa.array(p, pa.list_(pa.int64())) for p in prefixes)],
+                names=["doc_id", "n_shingles", "common", "set_hash", "sketch", *PREFIXES])
 
     columns = ", ".join(f"{name} array<long>" for name in PREFIXES)
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_shingles long, common long, set_hash long, {columns}")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id long, n_shingles long, common long, set_hash long, sketch binary, {columns}")
 
 
 def _families(prefixes: DataFrame) -> DataFrame:
@@ -141,6 +156,19 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
+def _like_sketches(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which two members can be similar enough, by their sizes and the cells in which their sketches differ."""
+    n, width = len(sketches), min(map(len, sketches))
+    rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)) for s in sketches])
+    differing = np.zeros((n, n), dtype=np.float64)
+    for start in range(0, width, 512):
+        signs = 1 - 2 * np.unpackbits(rows[:, start:start + 512], axis=1).astype(np.float32)
+        differing += (signs.shape[1] - signs @ signs.T) / 2
+    both = sizes[:, None] + sizes[None, :]
+    least = np.maximum(differing, np.abs(sizes[:, None] - sizes[None, :]))
+    return ((100 + percent) * least <= (100 - percent) * both) & ~np.eye(n, dtype=bool)
+
+
 def _may_link(prefixes: list[list[np.ndarray]], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which two members can be similar enough, by their prefixes under every order.
 
@@ -178,8 +206,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     Documents with equal sets count as one.  Those of the others with
     like sizes meet in families that share prefix shingles under the first
-    order, in blocks of bounded size.
-    Only those that some other member may be linked with under every order are
+    order, in blocks of bounded size.  Small sketches rule most of them out
+    there.  The prefixes under every order are sent for the rest, and only
+    those that some other member may be linked with under all of them are
     then compared exactly, by their whole sets.
     """
     docs = docs.select("doc_id", "text")
@@ -201,15 +230,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         whole = table.column("block_i")[0] == table.column("block_j")[0]
         return (part[:, None] != part[None, :]) | whole
 
+    place = "doc_id long, part int, family long, band int, block_i int, block_j int"
+
+    def kept(table: pa.Table, possible: np.ndarray) -> pa.Table:
+        return table.filter(pa.array((possible & across(table)).any(axis=1))).select(["doc_id", "part", *block])
+
+    def like(table: pa.Table) -> pa.Table:
+        sizes = table.column("n_shingles").to_numpy()
+        return kept(table, _like_sketches(table.column("sketch").to_pylist(), sizes, percent))
+
     def narrow(table: pa.Table) -> pa.Table:
         own = [[np.asarray(x.values) for x in table.column(name)] for name in PREFIXES]
-        possible = _may_link(own, table.column("n_shingles").to_numpy(), percent) & across(table)
-        return table.filter(pa.array(possible.any(axis=1))).select(["doc_id", "part", *block])
+        return kept(table, _may_link(own, table.column("n_shingles").to_numpy(), percent))
 
-    narrowed = checkpointed(
+    one_each = prefixes.dropDuplicates(["doc_id"])
+    near = checkpointed(
         paired_blocks(members, ["family", "band"], "doc_id", BLOCK_ROWS)
-        .join(prefixes.select("doc_id", "n_shingles", *PREFIXES).dropDuplicates(["doc_id"]), "doc_id")
-        .groupBy(*block).applyInArrow(narrow, "doc_id long, part int, family long, band int, block_i int, block_j int"))
+        .join(one_each.select("doc_id", "n_shingles", "sketch"), "doc_id").groupBy(*block).applyInArrow(like, place))
+    narrowed = checkpointed(
+        near.join(one_each.select("doc_id", "n_shingles", *PREFIXES), "doc_id").groupBy(*block).applyInArrow(narrow, place))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
