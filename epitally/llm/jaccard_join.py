@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,6 @@ from epitally.llm.components import connected_components
 from epitally.session import checkpointed, table_path
 
 ORDERS = 2
-PREFIXES = [f"prefix_{order}" for order in range(ORDERS)]
 #: Most frequent shingles that all orders put last; this bounds what is broadcast.
 FREQUENT = 1 << 17
 BLOCK_ROWS = 512
@@ -80,45 +80,41 @@ def _sketch(tokens: np.ndarray) -> bytes:
     return np.packbits((np.bincount(cells, minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
-def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, a hash and a sketch of its whole set, and its sorted prefix under each order.
+def _prefixes(sets: list[np.ndarray], frequent: tuple[np.ndarray, np.ndarray], order: int,
+              percent: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each set's sorted prefix under a global order, and how many frequent shingles the set has.
 
     An order puts frequent shingles last and shuffles the others by a hash of
     its own.  Two sets that are similar enough share a shingle in the first
-    ``n - needed + 1`` of each, whatever the order.  ``common`` counts the
-    frequent ones.
+    ``n - needed + 1`` of each, whatever the order.
     """
-    frequent = _frequent(docs, size)
-    by_value = np.argsort(frequent)
-    table = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value.astype(np.uint64)))
+    values, ranks = frequent
+    tokens, ranges = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+    late = np.zeros(len(tokens), dtype=np.uint64)
+    known = arrays.members(tokens, values)
+    late[known] = (ranks[np.searchsorted(values, tokens[known])] + np.uint64(1)) << np.uint64(45)
+    keys = (late | arrays.mixed(tokens, order + 11) >> np.uint64(19)).astype(np.int64)
+    cut = [len(own) - _needed(len(own), percent) + 1 if len(own) else 0 for own in sets]
+    return [np.sort(keys[a:b])[:n] for a, b, n in zip(ranges[:-1], ranges[1:], cut)], arrays.sums((late > 0).astype(np.int64), ranges)
+
+
+def shingle_prefixes(docs: DataFrame, size: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """Per document: ``n_shingles``, how many are frequent, a hash and a sketch of the set, its prefix under the first order."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, ranks = table.value
         for batch in arrays.text_slices(batches):
             tokens, ranges = _shingles(batch.column("text"), size)
-            late = np.zeros(len(tokens), dtype=np.uint64)
-            known = arrays.members(tokens, values)
-            late[known] = (ranks[np.searchsorted(values, tokens[known])] + np.uint64(1)) << np.uint64(45)
-            keys = [late | arrays.mixed(tokens, order + 11) >> np.uint64(19) for order in range(ORDERS)]
-            counts, common, sets, sketches, prefixes = [], [], [], [], [[] for _ in keys]
-            for a, b in zip(ranges[:-1], ranges[1:]):
-                own, first = np.unique(tokens[a:b], return_index=True)
-                counts.append(len(own))
-                common.append(int((late[a:b][first] > 0).sum()))
-                sets.append(int(arrays.mixed(own, 5).sum(dtype=np.uint64)))
-                sketches.append(_sketch(own))
-                length = len(own) - _needed(len(own), percent) + 1 if len(own) else 0
-                for key, out in zip(keys, prefixes):
-                    out.append(np.sort(key[a:b][first])[:length].astype(np.int64))
+            sets = [np.unique(tokens[a:b]) for a, b in zip(ranges[:-1], ranges[1:])]
+            prefixes, common = _prefixes(sets, frequent.value, 0, percent)
+            hashes = np.array([arrays.mixed(own, 5).sum(dtype=np.uint64) for own in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(common, pa.int64()),
-                 pa.array(np.array(sets, np.uint64).view(np.int64)), pa.array(sketches, pa.binary()),
-                 *(pa.array(p, pa.list_(pa.int64())) for p in prefixes)],
-                names=["doc_id", "n_shingles", "common", "set_hash", "sketch", *PREFIXES])
+                [batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()), pa.array(common),
+                 pa.array(hashes.view(np.int64)), pa.array([_sketch(own) for own in sets], pa.binary()),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "common", "set_hash", "sketch", "prefix"])
 
-    columns = ", ".join(f"{name} array<long>" for name in PREFIXES)
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id long, n_shingles long, common long, set_hash long, sketch binary, {columns}")
+        run, "doc_id long, n_shingles long, common long, set_hash long, sketch binary, prefix array<long>")
 
 
 def _families(prefixes: DataFrame) -> DataFrame:
@@ -130,7 +126,7 @@ def _families(prefixes: DataFrame) -> DataFrame:
     one family.  Any two documents with a common prefix shingle have a family
     in common; documents that share none drop out.
     """
-    rows = prefixes.select("doc_id", "common", F.explode(PREFIXES[0]).alias("token"))
+    rows = prefixes.select("doc_id", "common", F.explode("prefix").alias("token"))
     shared = (rows.groupBy("token")
               .agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low != high").select("token", (-F.col("head.id")).alias("family")))
@@ -207,48 +203,40 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Documents with equal sets count as one.  Those of the others with
     like sizes meet in families that share prefix shingles under the first
     order, in blocks of bounded size.  Small sketches rule most of them out
-    there.  The prefixes under every order are sent for the rest, and only
-    those that some other member may be linked with under all of them are
-    then compared exactly, by their whole sets.
+    there.  The sets of the rest are sent.  Pairs that may be linked by their
+    prefixes under every order are then compared exactly.
     """
     docs = docs.select("doc_id", "text")
-    prefixes = checkpointed(shingle_prefixes(docs, size, percent))
+    often = _frequent(docs, size)
+    by_value = np.argsort(often)
+    frequent = docs.sparkSession.sparkContext.broadcast((often[by_value], by_value.astype(np.uint64)))
+    prefixes = checkpointed(shingle_prefixes(docs, size, percent, frequent))
     slim = prefixes.select("doc_id", "n_shingles", "set_hash")
     filled = slim.where("doc_id is not null and n_shingles > 0")
     firsts = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = filled.join(firsts, ["set_hash", "n_shingles"]).select("doc_id", "first")
     # Sets that are similar enough have like sizes: they stand in the same band or in neighbouring ones.
+    # Every set also visits the band above its own; two visitors have met in the band below.
     band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent))).cast("int")
     members = checkpointed(_families(prefixes.where("doc_id is not null"))
                            .join(firsts.select(F.col("first").alias("doc_id"), band.alias("band")), "doc_id")
-                           .select("doc_id", "family", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
+                           .select("doc_id", "family", F.posexplode(F.array("band", F.col("band") + 1)).alias("visitor", "band")))
     block = ["family", "band", "block_i", "block_j"]
 
     def across(table: pa.Table) -> np.ndarray:
         """Pairs that this block is to compare."""
-        part = table.column("part").to_numpy()
+        part, visitor = table.column("part").to_numpy(), table.column("visitor").to_numpy()
         whole = table.column("block_i")[0] == table.column("block_j")[0]
-        return (part[:, None] != part[None, :]) | whole
-
-    place = "doc_id long, part int, family long, band int, block_i int, block_j int"
-
-    def kept(table: pa.Table, possible: np.ndarray) -> pa.Table:
-        return table.filter(pa.array((possible & across(table)).any(axis=1))).select(["doc_id", "part", *block])
+        return ((part[:, None] != part[None, :]) | whole) & (visitor[:, None] + visitor[None, :] < 2)
 
     def like(table: pa.Table) -> pa.Table:
-        sizes = table.column("n_shingles").to_numpy()
-        return kept(table, _like_sketches(table.column("sketch").to_pylist(), sizes, percent))
-
-    def narrow(table: pa.Table) -> pa.Table:
-        own = [[np.asarray(x.values) for x in table.column(name)] for name in PREFIXES]
-        return kept(table, _may_link(own, table.column("n_shingles").to_numpy(), percent))
+        possible = _like_sketches(table.column("sketch").to_pylist(), table.column("n_shingles").to_numpy(), percent)
+        return table.filter(pa.array((possible & across(table)).any(axis=1))).select(["doc_id", "part", "visitor", *block])
 
-    one_each = prefixes.dropDuplicates(["doc_id"])
     near = checkpointed(
         paired_blocks(members, ["family", "band"], "doc_id", BLOCK_ROWS)
-        .join(one_each.select("doc_id", "n_shingles", "sketch"), "doc_id").groupBy(*block).applyInArrow(like, place))
-    narrowed = checkpointed(
-        near.join(one_each.select("doc_id", "n_shingles", *PREFIXES), "doc_id").groupBy(*block).applyInArrow(narrow, place))
+        .join(prefixes.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id").groupBy(*block)
+        .applyInArrow(like, "doc_id long, part int, visitor int, family long, band int, block_i int, block_j int"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
@@ -260,13 +248,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         own = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("tokens")]
-        sizes, shared = np.array([len(x) for x in own]), _shared_counts(own)
-        linked = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)) & across(table)
+        sizes = np.array([len(x) for x in own])
+        possible = across(table) & _may_link([_prefixes(own, frequent.value, n, percent)[0] for n in range(ORDERS)], sizes, percent)
+        rows = np.flatnonzero(possible.any(axis=1))
+        linked = np.zeros(possible.shape, dtype=bool)
+        if len(rows):
+            shared, both = _shared_counts([own[i] for i in rows]), sizes[rows, None] + sizes[None, rows]
+            linked[np.ix_(rows, rows)] = possible[np.ix_(rows, rows)] & (100 * shared >= percent * (both - shared))
         root, ids = _first_reached(linked), table.column("doc_id").to_numpy()
         moved = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    wanted = narrowed.groupBy("doc_id").agg(F.collect_list(F.struct("part", *block)).alias("blocks"))
+    wanted = near.groupBy("doc_id").agg(F.collect_list(F.struct("part", "visitor", *block)).alias("blocks"))
     links = (docs.join(wanted, "doc_id")
              .mapInArrow(sets, f"doc_id long, blocks {wanted.schema['blocks'].dataType.simpleString()}, tokens binary")
              .select("doc_id", "tokens", F.inline("blocks")).groupBy(*block).applyInArrow(compare, "a long, b long"))
