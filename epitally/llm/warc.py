@@ -4,6 +4,10 @@
 setting by which Spark hands filters to Python sources.  Writing takes the
 columns of ``RECORD`` and reading returns them.  Paths may be local or in any
 store that pyarrow opens; on a cluster they must be shared.
+
+Archives are compressed: the headers of a record are one gzip member and its
+payload is the next, whose length the headers give.  So readers can pass over
+a payload without decoding it, and any gzip tool yields a plain archive.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import io
 import json
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -29,6 +34,8 @@ RECORD = ("warc_type string, record_id string, target_uri string, refers_to stri
 #: Columns that come from headers, so that filters on them spare the payload.
 HEADERS = {"warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Bytes"}
+_STORED = "X-Stored-Payload-Bytes"
+_GZIP = 31
 _MANIFEST = "manifest.json"
 _FILE_BYTES = 256 << 20
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,33 +50,50 @@ def _clean(value: object) -> str:
     return " ".join(str(value).splitlines())
 
 
+def _packed(data: bytes) -> bytes:
+    """One gzip member."""
+    packer = zlib.compressobj(level=1, wbits=_GZIP)
+    return packer.compress(data) + packer.flush()
+
+
+def _next_member(stream: BinaryIO) -> bytes:
+    """The content of the gzip member at the stream's position, which moves to its end; nothing at the end of the file."""
+    member, parts = zlib.decompressobj(wbits=_GZIP), []
+    while not member.eof and (chunk := stream.read(1 << 10)):
+        parts.append(member.decompress(chunk))
+    if parts and not member.eof:
+        raise EOFError("the archive ends within a record")
+    stream.seek(-len(member.unused_data), 1)
+    return b"".join(parts)
+
+
 def record_bytes(row: Row) -> bytes:
-    """One record.  Null headers are left out, and a revisit has no payload."""
+    """One compressed record.  Null headers are left out, and a revisit has no payload."""
     payload = b"" if row["warc_type"] == "revisit" else bytes(row["payload"] or b"")
     lines = ["WARC/1.1", *(f"{name}: {_clean(row[column])}" for column, name in HEADERS.items() if row[column] is not None)]
     if row["warc_type"] == "revisit":
         lines.append(f"WARC-Profile: {_SAME_PAYLOAD}")
-    lines.append(f"Content-Length: {len(payload)}")
-    return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
+    stored = _packed(payload + b"\r\n\r\n")
+    lines += [f"{_STORED}: {len(stored)}", f"Content-Length: {len(payload)}"]
+    return _packed("\r\n".join(lines).encode() + b"\r\n\r\n") + stored
 
 
 def read_records(stream: BinaryIO, wanted: dict[str, set[str]], with_payload: bool = True) -> Iterator[tuple]:
     """Records whose headers have one of the wanted values; other payloads are skipped, not read."""
-    while line := stream.readline():
-        if not line.strip():
-            continue
+    while head := _next_member(stream):
         headers = {}
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode().partition(":")
+        for line in head.decode().split("\r\n")[1:]:
+            name, _, value = line.partition(":")
             headers[name.lower()] = value.strip()
-        length = int(headers["content-length"])
+        stored = int(headers[_STORED.lower()])
         fields = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
-        if all(fields[column] in values for column, values in wanted.items()) and with_payload:
-            payload = stream.read(length)
+        chosen = all(fields[column] in values for column, values in wanted.items())
+        payload = None
+        if chosen and with_payload:
+            payload = zlib.decompress(stream.read(stored), wbits=_GZIP)[:int(headers["content-length"])]
         else:
-            stream.seek(length, 1)
-            payload = None
-        if all(fields[column] in values for column, values in wanted.items()):
+            stream.seek(stored, 1)
+        if chosen:
             size = fields["payload_bytes"]
             yield (*(fields[c] for c in HEADERS if c != "payload_bytes"), None if size is None else int(size), payload)
 
@@ -113,7 +137,7 @@ class WarcWriter(DataSourceWriter):
         files, out, size = [], None, 0
         for row in rows:
             if out is None:
-                files.append(f"part-{uuid.uuid4().hex}.warc")
+                files.append(f"part-{uuid.uuid4().hex}.warc.gz")
                 out, size = store.open_output_stream(f"{folder}/{files[-1]}"), 0
             data = record_bytes(row)
             out.write(data)

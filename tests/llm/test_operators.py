@@ -5,11 +5,13 @@ All texts, vectors and pages below are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -166,6 +168,8 @@ def test_archives_round_trip(spark, scratch):
     assert [found[f"<urn:page:{i}>"]["warc_type"] for i in (1, 2, 3, 4)] == ["revisit", "response", "revisit", "response"]
     assert bytes(found["<urn:page:2>"]["payload"]).decode() == "<p>é</p>" and found["<urn:page:1>"]["payload_bytes"] == 9
     assert warc.read_archives(spark, scratch).where("warc_type = 'revisit'").count() == 2
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(scratch).glob("*.warc.gz"))
+    assert plain.count(b"WARC/1.1\r\n") == 4 and plain.endswith(b"\r\n\r\n")
 
 
 def test_vector_links(spark):
