@@ -128,8 +128,8 @@ def _families(prefixes: DataFrame) -> DataFrame:
     """
     rows = prefixes.select("doc_id", "common", F.explode("prefix").alias("token"))
     shared = (rows.groupBy("token")
-              .agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low != high").select("token", (-F.col("head.id")).alias("family")))
+              .agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("head"), F.count("*").alias("n"))
+              .where("n > 1").select("token", (-F.col("head.id")).alias("family")))
     return rows.select("doc_id", "token").join(shared, "token").select("doc_id", "family").distinct()
 
 
