@@ -138,7 +138,7 @@ class WarcWriter(DataSourceWriter):
         for row in rows:
             if out is None:
                 files.append(f"part-{uuid.uuid4().hex}.warc.gz")
-                out, size = store.open_output_stream(f"{folder}/{files[-1]}"), 0
+                out, size = store.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
             data = record_bytes(row)
             out.write(data)
             size += len(data)
