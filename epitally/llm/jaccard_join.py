@@ -238,6 +238,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .join(prefixes.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id").groupBy(*block)
         .applyInArrow(like, "doc_id long, part int, visitor int, family long, band int, block_i int, block_j int"))
 
+    # Families often leave the same documents to compare; one block of each such set is enough.
+    member = F.xxhash64("doc_id", "part", "visitor").cast("decimal(38,0)")
+    unlike = (near.groupBy(*block).agg(F.sum(member).alias("members"), F.count("*").alias("n"))
+              .groupBy("members", "n", F.expr("block_i = block_j")).agg(F.min(F.struct(*block)).alias("kept")).select("kept.*"))
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             tokens, ranges = _shingles(batch.column("text"), size)
@@ -259,7 +264,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         moved = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    wanted = near.groupBy("doc_id").agg(F.collect_list(F.struct("part", "visitor", *block)).alias("blocks"))
+    wanted = near.join(unlike, block).groupBy("doc_id").agg(F.collect_list(F.struct("part", "visitor", *block)).alias("blocks"))
     links = (docs.join(wanted, "doc_id")
              .mapInArrow(sets, f"doc_id long, blocks {wanted.schema['blocks'].dataType.simpleString()}, tokens binary")
              .select("doc_id", "tokens", F.inline("blocks")).groupBy(*block).applyInArrow(compare, "a long, b long"))
