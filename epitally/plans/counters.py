@@ -93,9 +93,10 @@ def revision_conflicts(typed: DataFrame) -> DataFrame:
 
 def late_rows(typed: DataFrame, hours: float = 24.0) -> DataFrame:
     instant = src.report_instant(F.col("report_time"))
-    micros = F.expr("timestampdiff(MICROSECOND, _instant, received_at)")
+    # Subtracting leaves the session's clock changes out; both are local times without a zone.
+    seconds = F.expr("cast(cast(received_at - _instant as interval second) as decimal(18, 6))")
     return (typed.withColumn("_instant", instant)
-            .withColumn("delay_hours", micros.cast("double") / F.lit(3_600_000_000.0))
+            .withColumn("delay_hours", (seconds * 1_000_000).cast("double") / F.lit(3_600_000_000.0))
             .filter(F.col("delay_hours") > hours)
             .select("area", "report_time", "received_at", "delay_hours"))
 

@@ -17,9 +17,9 @@ def redeliveries(messages: DataFrame) -> DataFrame:
 def late(messages: DataFrame) -> DataFrame:
     distinct = messages.select(*MESSAGE_ID, "timestamp").dropDuplicates(MESSAGE_ID)
     ahead = max_before(distinct, ["topic", "partition"], "offset", "timestamp", "_ahead")
-    micros = F.expr("timestampdiff(MICROSECOND, timestamp, _ahead)")
+    seconds = F.expr("cast(cast(_ahead - timestamp as interval second) as decimal(18, 6))")
     return (ahead.filter(F.col("timestamp") < F.col("_ahead"))
-            .select(*MESSAGE_ID, "timestamp", (micros.cast("double") / F.lit(1e6)).alias("lag_seconds")))
+            .select(*MESSAGE_ID, "timestamp", seconds.cast("double").alias("lag_seconds")))
 
 
 def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,10 +91,15 @@ def typed_rows(raw: DataFrame, distinct: bool = True) -> DataFrame:
                     healed_ok.alias("healed_ok"), swabs_ok.alias("swabs_ok")))
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rows that cannot be used at all, with the reason."""
+def quarantined_rows(raw: DataFrame, row_hash: bool = False) -> DataFrame:
+    """Distinct rows that cannot be used at all, with the reason.
+
+    ``row_hash`` adds a hash of all columns, which tells rows apart that differ
+    only in columns left out here.
+    """
+    extra = [F.xxhash64(*raw.columns).alias("row_hash")] if row_hash else []
     return (_classified(raw.dropDuplicates()).filter(F.col("_reason").isNotNull())
-            .select("area", "report_time", "received_at", F.col("_reason").alias("reason")))
+            .select("area", "report_time", "received_at", F.col("_reason").alias("reason"), *extra))
 
 
 def staged_rows(raw: DataFrame) -> DataFrame:

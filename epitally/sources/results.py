@@ -18,11 +18,13 @@ _EXACT_CSV = {
     "escape": '"',
     "quote": '"',
 }
+# In result files a null is \N, so that it differs from an empty string.
+_RESULT_CSV = _EXACT_CSV | {"header": "false", "nullValue": "\\N"}
 
 
 def write_results(df: DataFrame, path: str) -> None:
     """Comma-separated part files without a header; fails when ``path`` exists."""
-    df.write.mode("errorifexists").options(**_EXACT_CSV).option("header", "false").csv(path)
+    df.write.mode("errorifexists").options(**_RESULT_CSV).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -35,8 +37,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless result files back with their schema."""
-    return spark.read.schema(schema).options(**_EXACT_CSV).option("header", "false") \
-        .option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_RESULT_CSV).option("mode", "FAILFAST").csv(path)
 
 
 def write_staged(df: DataFrame, path: str) -> None:

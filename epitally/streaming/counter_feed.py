@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from epitally.functions.calendar import iso_week_year
 from epitally.plans import counters
 from epitally.sources import bulletins as src
-from epitally.streaming.tables import exists, stream_source_path, upsert, write_epoch
+from epitally.streaming.tables import read_table, stream_source_path, upsert, write_epoch
 from epitally.session import checkpointed
 
 
@@ -40,16 +40,18 @@ def upsert_current(spark: SparkSession, raw: DataFrame, current_path: str,
                    quarantine_path: str | None = None, batch_id: int = 0) -> None:
     """Batch form: merge a whole feed (or a day's delivery) into the current table."""
     if quarantine_path:
-        write_epoch(src.quarantined_rows(raw), quarantine_path, batch_id)
+        write_epoch(src.quarantined_rows(raw, row_hash=True), quarantine_path, batch_id)
     merge_into_current(spark, raw, current_path)
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
-    return spark.read.parquet(current_path).select(*counters.CURRENT_COLUMNS)
+    return read_table(spark, current_path).select(*counters.CURRENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("area", "report_time", "received_at", "reason").distinct()
+    """Quarantined rows of all deliveries; a row sent again counts once."""
+    return (spark.read.parquet(quarantine_path).select("area", "report_time", "received_at", "reason", "row_hash").distinct()
+            .drop("row_hash"))
 
 
 def _weeks_touched(dates: list[dt.date]) -> set[tuple[int, int]]:
@@ -91,7 +93,7 @@ def run(spark: SparkSession, source: str, current_path: str, quarantine_path: st
     """Start the job; with ``available_now`` it processes what is there and stops."""
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(src.quarantined_rows(df), quarantine_path, epoch_id)
+        write_epoch(src.quarantined_rows(df, row_hash=True), quarantine_path, epoch_id)
         merge_into_current(spark, df, current_path)
         if weekly_path:
             typed = src.typed_rows(df, distinct=False)
@@ -105,7 +107,3 @@ def run(spark: SparkSession, source: str, current_path: str, quarantine_path: st
     if available_now:
         query.awaitTermination()
     return query
-
-
-def current_exists(spark: SparkSession, current_path: str) -> bool:
-    return exists(spark, current_path)

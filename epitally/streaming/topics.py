@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.revisions import latest_revision
 from epitally.sources.messages import MESSAGE_ID, MESSAGE_SCHEMA
-from epitally.streaming.tables import stream_source_path, upsert
+from epitally.streaming.tables import read_table, stream_source_path, upsert
 
 RELAY_TOPIC = "hbase1"
 CELL_TABLE = "t"
@@ -63,7 +63,7 @@ def run_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("topic", "window_start", "messages")
+    return read_table(spark, table).select("topic", "window_start", "messages")
 
 
 def cells(stream: DataFrame, topic: str = RELAY_TOPIC) -> DataFrame:

@@ -6,6 +6,7 @@ test to simulate arrival in several steps.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from pyspark.errors import AnalysisException
 from epitally.plans import counters, messages
 from epitally.sources import bulletins as src
 from epitally.sources.results import read_results, read_staged, write_results, write_staged
-from epitally.streaming import counter_feed, topics
+from epitally.streaming import counter_feed, tables, topics
 
 
 def split_table(path, folder, parts):
@@ -108,3 +109,53 @@ def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
     for _ in range(2):
         counter_feed.upsert_current(spark, raw, path, os.path.join(scratch, "quarantine"))
         assert same_rows(counter_feed.read_current(spark, path), counters.counter_feed_current(spark, small_dir))
+
+
+def test_upsert_survives_a_stop_while_writing(spark, scratch):
+    """A version without its end marker, as a stopped job leaves it, hides no earlier row."""
+    path = os.path.join(scratch, "table")
+
+    def put(rows):
+        tables.upsert(spark, path, spark.createDataFrame(rows, "key long, day string, n long"), "day",
+                      lambda r: r.groupBy("key", "day").agg({"n": "max"}).withColumnRenamed("max(n)", "n"))
+
+    def now():
+        return sorted(tuple(r) for r in tables.read_table(spark, path).select("key", "day", "n").collect())
+
+    put([(1, "a", 1), (2, "a", 1), (3, "b", 1)])
+    put([(1, "a", 5)])
+    assert now() == [(1, "a", 5), (2, "a", 1), (3, "b", 1)]
+    os.remove(os.path.join(path, "version=000000000002", "_SUCCESS"))
+    assert now() == [(1, "a", 1), (2, "a", 1), (3, "b", 1)]
+    for _ in range(2):
+        put([(1, "a", 5)])
+        assert now() == [(1, "a", 5), (2, "a", 1), (3, "b", 1)]
+
+
+def test_quarantine_keeps_all_deliveries(spark, scratch):
+    def delivery(*notes):
+        rows = [("unknown", "RA1", "1", "1", None, None, None, None, note, dt.datetime(2023, 1, 1)) for note in notes]
+        return spark.createDataFrame(rows, src.BULLETIN_SCHEMA)
+
+    current, quarantine = os.path.join(scratch, "current"), os.path.join(scratch, "quarantine")
+    counter_feed.upsert_current(spark, delivery("first", "second", "second"), current, quarantine, 1)
+    counter_feed.upsert_current(spark, delivery("second", "third"), current, quarantine, 2)
+    assert counter_feed.read_quarantine(spark, quarantine).count() == 3
+
+
+def test_result_files_keep_empty_text_and_null_apart(spark, scratch):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, " a, \"b\" "), (None, "c")], "n int, text string")
+    path = os.path.join(scratch, "result")
+    write_results(df, path)
+    assert same_rows(read_results(spark, path, df.schema), df)
+
+
+def test_delays_ignore_clock_changes(spark):
+    row = ("RA1", "2023-03-11T12:00:00", dt.datetime(2023, 3, 12, 13, 0))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        typed = spark.createDataFrame([row], "area string, report_time string, received_at timestamp_ntz")
+        assert [r["delay_hours"] for r in counters.late_rows(typed).collect()] == [25.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
