@@ -148,3 +148,38 @@ def members(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     rows = np.flatnonzero(maybe[values >> np.uint64(42)])
     near = np.minimum(np.searchsorted(table, values[rows]), len(table) - 1)
     return rows[table[near] == values[rows]]
+
+
+class HashTable:
+    """Numbers by distinct 64-bit keys, for looking up many at once.
+
+    Keys whose slot is taken by an earlier one go to the next, smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            bits = (2 * len(keys)).bit_length()
+            slot = self._slots(keys, len(self.tables), bits)
+            holder = np.full(1 << bits, -1, dtype=np.int32)
+            holder[slot[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
+            own = holder[slot] == np.arange(len(keys))
+            # A free slot holds a key that is never looked for there.
+            held, number = np.full(1 << bits, keys[own][0], dtype=np.uint64), np.zeros(1 << bits)
+            held[slot[own]], number[slot[own]] = keys[own], values[own]
+            self.tables.append((bits, held, number))
+            keys, values = keys[~own], values[~own]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, seed: int, bits: int) -> np.ndarray:
+        return (mixed(keys, seed) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key, 0 for those that the table lacks, and the positions of these."""
+        out, rows = np.zeros(len(keys)), np.arange(len(keys))
+        for seed, (bits, held, number) in enumerate(self.tables):
+            slot = self._slots(keys[rows], seed, bits)
+            found = held[slot] == keys[rows]
+            out[rows[found]] = number[slot[found]]
+            rows = rows[~found]
+        return out, rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm import arrays
-from epitally.llm.context_tree import DEPTH, EDGE, ContextTree
+from epitally.llm.context_tree import CUT, DEPTH, EDGE, branch_scores, branch_weights, trunk_chances
 from epitally.session import checkpointed, table_path
 
-#: Contexts of each length that the tree may hold: those with at least this part of all bytes.
-CONTEXTS = 1 << 12
 #: Most frequent words that tasks look up by themselves; all others are joined.
 FREQUENT = 1 << 18
+#: The same for bytes with their contexts.
+FREQUENT_GRAMS = 1 << 20
+#: Grams of the context tree that a task works on at a time; a branch isn't divided.
+_PART = 1 << 18
+_BRANCH_BITS = 8 * (DEPTH + 1 - CUT)
 _END_WORD = np.uint64(1)
 _WORD, _GRAM = 0, 1
 
@@ -37,6 +41,14 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return arrays.span_hashes(data, starts, ends), ranges
 
 
+def _grams(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each byte with those before it as one number, the nearest of them in the highest position."""
+    gram = np.zeros(len(places), dtype=np.int64)
+    for back in [*range(1, DEPTH + 1), 0]:
+        gram = (gram << 8) | padded[places - back]
+    return gram
+
+
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """How often each word (a hash) and each byte with the bytes before it occur: ``kind``, ``key``, ``n``."""
 
@@ -44,38 +56,74 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         for batch in arrays.text_slices(batches):
             data, offsets = arrays.flat_bytes(batch.column("text"), lower=True)
             words, word_counts = np.unique(_words(data, offsets)[0], return_counts=True)
-            padded, places, _ = _bytes_with_edges(data, offsets)
-            gram = np.zeros(len(places), dtype=np.uint64)
-            for back in range(DEPTH, -1, -1):
-                gram = (gram << np.uint64(8)) | padded[places - back]
-            grams, gram_counts = np.unique(gram, return_counts=True)
+            grams, gram_counts = np.unique(_grams(*_bytes_with_edges(data, offsets)[:2]), return_counts=True)
             words = np.append(words, _END_WORD)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat([_WORD, _GRAM], [len(words), len(grams)]).astype(np.int32)),
-                 pa.array(np.concatenate([words.view(np.int64), grams.astype(np.int64)])),
+                 pa.array(np.concatenate([words.view(np.int64), grams])),
                  pa.array(np.concatenate([word_counts, [batch.num_rows], gram_counts]))], names=["kind", "key", "n"])
 
     return (docs.select("text").mapInArrow(run, "kind int, key long, n long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def fit_tree(counts: DataFrame) -> ContextTree:
-    """The context tree of all counted bytes.
+def _distinct_grams(docs: DataFrame) -> DataFrame:
+    """Every byte with its context in ``docs``, once or more: ``key``."""
 
-    It holds the contexts of up to five bytes that stand before at least one
-    in ``CONTEXTS`` of all bytes, so its size has a bound; rarer ones share a
-    leaf with their like.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            data, offsets = arrays.flat_bytes(batch.column("text"), lower=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.unique(_grams(*_bytes_with_edges(data, offsets)[:2])))], names=["key"])
+
+    return docs.select("text").mapInArrow(run, "key long")
+
+
+def _whole_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted rows in pieces that end where a branch of the context tree ends."""
+    parts, size, enough = [], 0, _PART
+    for batch in batches:
+        parts.append((batch.column("key").to_numpy(), batch.column("n").to_numpy()))
+        size += batch.num_rows
+        if size >= enough:
+            keys, n = (np.concatenate(column) for column in zip(*parts))
+            cut = np.searchsorted(keys, keys[-1] >> _BRANCH_BITS << _BRANCH_BITS)
+            if cut:
+                yield keys[:cut], n[:cut]
+            parts, size = [(keys[cut:], n[cut:])], len(keys) - cut
+            enough = max(_PART, 2 * size)
+    if size:
+        yield tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def gram_scores(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The context tree's log10 for every byte with its context in ``docs`` or the counted texts: ``key``, ``n``, ``log10``.
+
+    Each task weighs whole branches, which begin at contexts of two bytes.  The
+    driver only weighs the trunk above them, whose size does not follow the
+    corpus, and tasks then finish the scores.
     """
-    grams = counts.where(f"kind = {_GRAM}").select(
-        (F.col("key") % 256).cast("int").alias("byte"), F.shiftright("key", 8).alias("context"), "n")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    tables = []
-    for depth in range(DEPTH + 1):
-        level = (grams.withColumn("context", F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1)))
-                 .groupBy("context", "byte").agg(F.sum("n").alias("n")))
-        often = level.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") * CONTEXTS >= total)
-        tables.append(level.join(often, "context").select("context", "byte", "n").toPandas())
-    return ContextTree.of(tables)
+    grams = (counts.where(f"kind = {_GRAM}").select("key", "n").union(_distinct_grams(docs).select("key", F.lit(0).cast("long")))
+             .groupBy("key").agg(F.sum("n").alias("n")).withColumn("branch", F.shiftright("key", _BRANCH_BITS)))
+    grams = checkpointed(grams.repartition("branch").sortWithinPartitions("key"))
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _whole_branches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in branch_weights(keys, n)], names=["decision", "weight"])
+
+    short = (grams.groupBy((F.col("branch") * 256 + F.col("key") % 256).alias("key")).agg(F.sum("n").alias("n"))
+             .toPandas().sort_values("key"))
+    branches = grams.select("key", "n").mapInArrow(weigh, "decision long, weight double").toPandas()
+    trunk = docs.sparkSession.sparkContext.broadcast(
+        trunk_chances(*(short[c].to_numpy(np.int64) for c in ("key", "n")), branches["decision"].to_numpy(np.int64),
+                      branches["weight"].to_numpy(np.float64)) if len(short) else None)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _whole_branches(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(n), pa.array(branch_scores(keys, n, trunk.value))], names=["key", "n", "log10"])
+
+    return grams.select("key", "n").mapInArrow(score, "key long, n long, log10 double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -96,15 +144,21 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
     keys, numbers = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(keys)
-    model = spark.sparkContext.broadcast((keys[order], numbers[order], fit_tree(counts)))
+    grams = checkpointed(gram_scores(counts, docs))
+    often = grams.orderBy(F.desc("n"), "key").limit(FREQUENT_GRAMS).select("key", "log10").toPandas()
+    model = spark.sparkContext.broadcast(
+        (keys[order], numbers[order], often["key"].to_numpy(np.int64).view(np.uint64), often["log10"].to_numpy(np.float64)))
     unseen = -float(np.log10(n_train + vocabulary + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number, tree = model.value
+        known, number, *often = model.value
+        table = arrays.HashTable(*often)
         for batch in arrays.text_slices(batches, max_bytes=2 << 20):
             data, offsets = arrays.flat_bytes(batch.column("text"), lower=True)
             padded, places, ranges = _bytes_with_edges(data, offsets)
-            scores = arrays.sums(tree.score(padded, places).astype(np.float64), ranges)
+            grams = _grams(padded, places).view(np.uint64)
+            scores, missing = table.get(grams)
+            scores, gram_cuts = arrays.sums(scores, ranges), np.searchsorted(missing, ranges).astype(np.int32)
             tokens, ranges = _words(data, offsets)
             found = arrays.members(tokens, known)
             seen = np.zeros(len(tokens), dtype=np.int64)
@@ -115,19 +169,25 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             cuts = np.searchsorted(rare, ranges).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_tokens), pa.array(arrays.sums(seen > 0, ranges) + (ends > 0)),
-                 pa.array(base), pa.array(scores), pa.array(-scores / np.log10(2) / np.maximum(np.diff(offsets), 1)),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte", "rare"])
+                 pa.array(base), pa.array(scores), pa.array(np.maximum(np.diff(offsets), 1)),
+                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(gram_cuts), pa.array(grams[missing].view(np.int64)))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "n_bytes", "rare", "rare_grams"])
 
     scored = checkpointed(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base_score double, score double, bits_per_byte double, rare array<long>"))
+        run, "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long, "
+             "rare array<long>, rare_grams array<long>"))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     more = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("gain")))
-    return scored.drop("rare").join(more, "row", "left").select(
+    rest = (scored.select("row", F.explode("rare_grams").alias("key")).join(grams, "key")
+            .groupBy("row").agg(F.sum("log10").alias("rest")))
+    score = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("rare", "rare_grams").join(more, "row", "left").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "score", "bits_per_byte")
+        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), score.alias("score"),
+        (-score / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def held_out(folds: int = 7, fold: int = 2) -> F.Column:

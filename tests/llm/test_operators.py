@@ -153,6 +153,66 @@ def test_language_model_scores(docs, words, monkeypatch):
         assert row["score"] < 0
 
 
+def _tree_score(text: str, texts: list[str]) -> float:
+    """log10 of a text under the context tree of ``texts``, node by node."""
+    seen, counts = Counter(), Counter()
+    grams = lambda t: [(b[i - 5:i][::-1], b[i]) for b in [b"\xff" * 5 + t.encode() + b"\xff"] for i in range(5, len(b))]
+    every = [g for t in texts for g in grams(t)]
+    for context, _ in every:
+        seen.update(context[:d] for d in range(1, 6))
+
+    def path(context: bytes) -> list[tuple[bytes, bool]]:
+        depth = next((d for d in range(1, 6) if seen[context[:d]] < 2), 6)
+        return [(context[:d], True) for d in range(min(depth, 6))] + [(context[:depth - 1], False)] * (depth < 6)
+
+    below = defaultdict(set)
+    for context, byte in every:
+        nodes = path(context)
+        for bit in range(8):
+            above = None
+            for node in nodes:
+                key = (node, bit, byte >> (8 - bit))
+                counts[key, byte >> (7 - bit) & 1] += 1
+                below[above].add(key)
+                above = key
+    known = {}
+
+    def weights(key):
+        if key not in known:
+            a, b = counts[key, 0], counts[key, 1]
+            alone = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+            (context, own), *_ = key
+            mixed = float(np.logaddexp(alone, sum(weights(k)[1] for k in below.get(key, ())))) - math.log(2)
+            known[key] = alone, mixed if own and len(context) < 5 else alone
+        return known[key]
+
+    total = 0.0
+    for context, byte in grams(text):
+        for bit in range(8):
+            chance, left = 0.0, 1.0
+            for node in path(context):
+                key = (node, bit, byte >> (8 - bit))
+                alone, weight = weights(key)
+                stop = math.exp(alone - math.log(2) - weight) if node[1] and len(node[0]) < 5 else 1.0
+                value = byte >> (7 - bit) & 1
+                chance += left * stop * (counts[key, value] + 0.5) / (counts[key, 0] + counts[key, 1] + 1)
+                left *= 1 - stop
+            total += math.log10(chance)
+    return total
+
+
+def test_context_tree_keeps_rare_contexts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 50)  # most bytes take the join
+    monkeypatch.setattr(language_model, "_PART", 64)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh é") for _ in range(900)) for _ in range(12)] + ["quartz jumps", "quartz jumps high"]
+    other = ["quartz jumps", "zzz 東京 quart", ""]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(2)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(frame(other), frame(texts)).collect()}
+    for i, text in enumerate(other):
+        assert math.isclose(got[i], _tree_score(text, texts), rel_tol=1e-6)
+
+
 def test_licence_names_and_notices(spark):
     rows = [(1, "Under the MIT-License. The mit license"), (2, None), (3, "mit licenses"),
             (4, "you can redistribute it and/or modify it freely under the terms of the GNU General Public License")]
