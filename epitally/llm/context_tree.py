@@ -100,6 +100,8 @@ def branch_weights(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def trunk_chances(keys: np.ndarray, n: np.ndarray, decisions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """All decisions at the cut, sorted, with the chance of a one that shorter contexts give and the share left to branches."""
+    if not len(keys):
+        return keys, np.empty(0), np.empty(0)
     part = TreePart(keys, n, CUT, range(CUT + 1))
     order = np.argsort(decisions)
     known, weights = np.append(decisions[order], np.iinfo(np.int64).max), np.append(weights[order], 0.0)

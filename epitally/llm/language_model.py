@@ -17,7 +17,7 @@ from epitally.session import checkpointed, table_path
 #: Most frequent words that tasks look up by themselves; all others are joined.
 FREQUENT = 1 << 18
 #: The same for bytes with their contexts.
-FREQUENT_GRAMS = 1 << 20
+FREQUENT_GRAMS = 1 << 19
 #: Grams of the context tree that a task works on at a time; a branch isn't divided.
 _PART = 1 << 18
 _BRANCH_BITS = 8 * (DEPTH + 1 - CUT)
@@ -96,6 +96,23 @@ def _whole_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndar
         yield tuple(np.concatenate(column) for column in zip(*parts))
 
 
+def _columns(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table of numbers."""
+    return [column.to_numpy() for column in table.toArrow().columns]
+
+
+def _frequent(table: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, not more than ``most``; rows with like ``n`` are taken or left together."""
+    size = F.floor(8 * F.log2(F.when(F.col("n") > 0, F.col("n"))))
+    least, taken = None, 0
+    for group, rows in sorted(table.where("n > 0").groupBy(size).count().collect(), reverse=True):
+        taken += rows
+        if taken > most:
+            break
+        least = group
+    return table.where(F.lit(False) if least is None else size >= least)
+
+
 def gram_scores(counts: DataFrame, docs: DataFrame) -> DataFrame:
     """The context tree's log10 for every byte with its context in ``docs`` or the counted texts: ``key``, ``n``, ``log10``.
 
@@ -112,11 +129,9 @@ def gram_scores(counts: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in branch_weights(keys, n)], names=["decision", "weight"])
 
     short = (grams.groupBy((F.col("branch") * 256 + F.col("key") % 256).alias("key")).agg(F.sum("n").alias("n"))
-             .toPandas().sort_values("key"))
-    branches = grams.select("key", "n").mapInArrow(weigh, "decision long, weight double").toPandas()
-    trunk = docs.sparkSession.sparkContext.broadcast(
-        trunk_chances(*(short[c].to_numpy(np.int64) for c in ("key", "n")), branches["decision"].to_numpy(np.int64),
-                      branches["weight"].to_numpy(np.float64)) if len(short) else None)
+             .orderBy("key"))
+    branches = grams.select("key", "n").mapInArrow(weigh, "decision long, weight double")
+    trunk = docs.sparkSession.sparkContext.broadcast(trunk_chances(*_columns(short), *_columns(branches)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _whole_branches(batches):
@@ -141,13 +156,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where(f"kind = {_WORD}").select("key", "n")
     n_train, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = training.count()
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    keys, numbers = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    keys, numbers = _columns(_frequent(words, FREQUENT).select("key", "n"))
+    keys = keys.view(np.uint64)
     order = np.argsort(keys)
     grams = checkpointed(gram_scores(counts, docs))
-    often = grams.orderBy(F.desc("n"), "key").limit(FREQUENT_GRAMS).select("key", "log10").toPandas()
-    model = spark.sparkContext.broadcast(
-        (keys[order], numbers[order], often["key"].to_numpy(np.int64).view(np.uint64), often["log10"].to_numpy(np.float64)))
+    often, logs = _columns(_frequent(grams, FREQUENT_GRAMS).select("key", "log10"))
+    model = spark.sparkContext.broadcast((keys[order], numbers[order], often.view(np.uint64), logs))
     unseen = -float(np.log10(n_train + vocabulary + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
