@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ NOTICES = [
     ("cc", "this work is licensed under a creative commons attribution"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 ]
+#: Usual short forms; only whole ones count.
+SHORT_NOTICES = [
+    *(("cc", text) for text in (
+        "cc by sa", "cc by nc", "cc by nd", "cc by 1 0", "cc by 2 0", "cc by 2 5", "cc by 3 0", "cc by 4 0", "licensed under cc by",
+        "under a cc by", "cc0 1 0", "licensed under cc0", "creative commons attribution", "creative commons zero",
+        "creative commons license", "creative commons licence", "creativecommons org licenses", "creativecommons org publicdomain")),
+    ("mit", "mit licence"), ("mit", "license identifier mit"), ("mit", "licensed under mit"),
+    ("apache", "apache licence"), ("apache", "license identifier apache"), ("apache", "licensed under apache"),
+    *(("gpl", text) for text in (
+        "general public licence", "gnu gpl", "gnu lgpl", "gnu gplv2", "gnu gplv3", "license identifier gpl", "license identifier lgpl",
+        "license identifier agpl", "licensed under gpl", "licensed under the gpl", "licensed under the lgpl")),
+    *(("bsd", text) for text in ("bsd license", "bsd licence", "bsd 2 clause", "bsd 3 clause", "bsd style license")),
+    ("mpl", "mozilla public license"), ("mpl", "mozilla public licence"), ("mpl", "mpl 2 0"), ("mpl", "mpl 1 1"),
+]
+#: Words of a run, by which whole licence texts are compared.
+RUN = 5
+#: Runs of a licence text that a copied passage of it must have.
+PASSAGE = 30
 #: Diagonals this close belong to one copy with words put in or left out.
 SLACK = 2
 #: Share of a notice's word pairs that a near copy must have.
@@ -35,38 +55,57 @@ def _pairs(words: F.Column) -> F.Column:
     return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
 
 
+def _runs(pairs: F.Column) -> F.Column:
+    """The hash of each run of ``RUN`` words, made from those of its pairs."""
+    return F.transform(pairs, lambda pair, i: F.xxhash64(pair, F.get(pairs, i + 2), F.get(pairs, i + RUN - 2)))
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """The label and text of every standard licence; a file's name begins with its label."""
+    files = sorted((f for f in resources.files("epitally.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").split("-")[0], f.read_text("utf-8")) for f in files]
+
+
 def _templates(spark: SparkSession) -> DataFrame:
-    """One row per word pair of every phrase and notice: its hash and its position there."""
-    rows = [(i, label, text, exact) for i, (label, text, exact) in enumerate(
-        [(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES])]
-    frame = spark.createDataFrame(rows, "template int, label string, notice string, exact boolean")
-    words = frame.select("template", "label", "exact", _words(F.col("notice")).alias("parts"))
-    return (words.select("template", "label", "exact", (F.size("parts") - 1).alias("pairs"), F.posexplode(_pairs(F.col("parts"))).alias("place", "pair"))
+    """One row per word pair of every phrase and notice, and per run of every licence text: its hash and its position there."""
+    kinds = [(PHRASES, True, 2, 1.0), (NOTICES, False, 2, LEAST), (SHORT_NOTICES, False, 2, 1.0), (licence_texts(), False, RUN, 1.0)]
+    rows = [(label, text, exact, width, share) for texts, exact, width, share in kinds for label, text in texts]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "template int, label string, notice string, exact boolean, width int, share double")
+    words = frame.withColumn("parts", _words(F.col("notice"))).withColumn("pairs", F.size("parts") - F.col("width") + 1)
+    least = F.least(F.ceil(F.col("share") * F.col("pairs")), F.when(F.col("width") == RUN, PASSAGE)).cast("int")
+    hashed = words.select("template", "label", "exact", "width", "pairs", least.alias("least"), _pairs(F.col("parts")).alias("hashes"))
+    return (hashed.select("template", "label", "exact", "pairs", "least", F.posexplode(
+        F.when(F.col("width") == RUN, _runs(F.col("hashes"))).otherwise(F.col("hashes"))).alias("place", "pair"))
             .where("place < pairs"))
 
 
 def licence_spans(docs: DataFrame) -> DataFrame:
     """Every licence name and notice found: ``doc_id``, ``label``, ``exact``, ``first``, ``last``, ``share``.
 
-    All word pairs of a text are joined with the templates by hash.  Each hit
-    votes for a diagonal, its place in the text less its place in the template.
-    A name is found where one diagonal has all its pairs.  For notices, votes of
-    neighbouring diagonals are merged, and the span stays if it has enough
-    distinct pairs and isn't much longer than the notice.
+    All word pairs of a text are joined with the templates by hash, and so are
+    its longer runs with those of whole licence texts.  Each hit votes for a
+    diagonal, its place in the text less its place in the template.  A name is
+    found where one diagonal has all its pairs.  For notices and licence texts,
+    votes of neighbouring diagonals are merged, and the span stays if it has
+    enough distinct pairs or runs and isn't much longer than the template.
     """
     words = docs.select("doc_id", _words(F.col("text")).alias("parts"))
-    pairs = words.select("doc_id", F.posexplode(_pairs(F.col("parts"))).alias("at", "pair"))
+    hashes = words.select("doc_id", _pairs(F.col("parts")).alias("hashes"))
+    both = F.concat("hashes", _runs(F.col("hashes")))
+    pairs = (hashes.select("doc_id", F.size("hashes").alias("n"), F.posexplode(both).alias("at", "pair"))
+             .withColumn("at", F.col("at") % F.col("n")).drop("n"))
     hits = (pairs.join(F.broadcast(_templates(docs.sparkSession)), "pair")
             .withColumn("diagonal", F.col("at") - F.col("place")))
-    votes = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "diagonal").agg(
+    votes = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "least", "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
     names = votes.where("exact and size(places) = pairs")
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     fresh = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > SLACK).cast("int"), F.lit(1))
     notices = (votes.where("not exact").withColumn("fresh", fresh).withColumn("copy", F.sum("fresh").over(along))
-               .groupBy("doc_id", "template", "label", "exact", "pairs", "copy")
+               .groupBy("doc_id", "template", "label", "exact", "pairs", "least", "copy")
                .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
-               .where((F.size("places") >= LEAST * F.col("pairs")) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))
+               .where((F.size("places") >= F.col("least")) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))
     columns = ["doc_id", "label", "exact", "first", "last", (F.size("places") / F.col("pairs")).alias("share")]
     return names.select(columns).union(notices.select(columns))
 
@@ -77,7 +116,7 @@ def scan(docs: DataFrame) -> DataFrame:
     ``n_base`` counts the places of licence names, ``first_word`` and
     ``last_word`` are the smallest and largest of their starts (null without
     any), and ``base_labels`` their labels.  ``labels`` has those of notices
-    too.  ``score`` is the share of the best match's word pairs, 0 without one.
+    too.  ``score`` is the share of its template that the best match has, 0 without one.
     A null text has no words.  Rows that share an id share their matches.
     """
     label_list = lambda column: F.array_join(F.sort_array(F.collect_set(column)), ",")

@@ -221,6 +221,17 @@ def test_licence_names_and_notices(spark):
     assert (got[2]["n_words"], got[2]["n_base"], got[3]["labels"], got[4]["labels"]) == (0, 0, "", "gpl")
 
 
+def test_licence_bodies_and_short_notices(spark):
+    texts = dict(license_scan.licence_texts())
+    middle = lambda label: " ".join(texts[label].split()[60:140])
+    rows = [(label, "Some words before. " + middle(label) + " And after.") for label in ("apache", "bsd", "cc", "gpl", "mit", "mpl")]
+    rows += [("cc", "Story. Licensed under CC BY-NC 4.0."), ("cc", "CC-BY 4.0"), ("", "send a cc by mail"), ("", "the terms of the work and of the")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in license_scan.scan(docs).collect()}
+    assert [got[i]["labels"] for i in range(len(rows))] == [label for label, _ in rows]
+    assert all((got[i]["score"] > 0) == bool(label) for i, (label, _) in enumerate(rows))
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "u1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\n3", None), (4, "u4", "")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
