@@ -5,9 +5,10 @@ setting by which Spark hands filters to Python sources.  Writing takes the
 columns of ``RECORD`` and reading returns them.  Paths may be local or in any
 store that pyarrow opens; on a cluster they must be shared.
 
-Archives are compressed: the headers of a record are one gzip member and its
-payload is the next, whose length the headers give.  So readers can pass over
-a payload without decoding it, and any gzip tool yields a plain archive.
+Any WARC archive can be read, plain or compressed.  Those written here are
+compressed: the headers of a record are one gzip member and its payload is the
+next, whose length the headers give.  So readers can pass over a payload without
+decoding it, and any gzip tool yields a plain archive.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +56,78 @@ def _packed(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def _next_member(stream: BinaryIO) -> bytes:
-    """The content of the gzip member at the stream's position, which moves to its end; nothing at the end of the file."""
-    member, parts = zlib.decompressobj(wbits=_GZIP), []
-    while not member.eof and (chunk := stream.read(1 << 10)):
-        parts.append(member.decompress(chunk))
-    if parts and not member.eof:
-        raise EOFError("the archive ends within a record")
-    stream.seek(-len(member.unused_data), 1)
-    return b"".join(parts)
+class _Content:
+    """The plain content of an archive; gzip members are inflated one after the other."""
+
+    def __init__(self, stream: io.BufferedReader):
+        self.stream, self.buffer, self.member = stream, bytearray(), None
+        self.packed = stream.peek(2)[:2] == b"\x1f\x8b"
+
+    def _more(self) -> bool:
+        """Read on, but not beyond the end of a member; false at the end of the file."""
+        chunk = self.stream.read(1 << 12)
+        if not self.packed:
+            self.buffer += chunk
+        elif chunk:
+            self.member = self.member or zlib.decompressobj(wbits=_GZIP)
+            self.buffer += self.member.decompress(chunk)
+            if self.member.eof:
+                self.stream.seek(-len(self.member.unused_data), 1)
+                self.member = None
+        elif self.member:
+            raise EOFError("the archive ends within a record")
+        return bool(chunk)
+
+    def line(self) -> bytes:
+        """The next line with its end; nothing at the end of the file."""
+        end, seen = self.buffer.find(b"\n"), 0
+        while end < 0:
+            seen = len(self.buffer)
+            if not self._more():
+                end = seen - 1
+                break
+            end = self.buffer.find(b"\n", seen)
+        out = bytes(self.buffer[:end + 1])
+        del self.buffer[:end + 1]
+        return out
+
+    def take(self, size: int, keep: bool = True) -> bytes | None:
+        """The next ``size`` bytes, which are only passed over if not to ``keep``."""
+        out = bytearray()
+        while True:
+            part = self.buffer[:size]
+            del self.buffer[:size]
+            size -= len(part)
+            if keep:
+                out += part
+            if not size:
+                return bytes(out) if keep else None
+            if not self._more():
+                raise EOFError("the archive ends within a record")
+
+    def skip_members(self, size: int) -> bool:
+        """Pass over ``size`` compressed bytes, if a member begins here."""
+        here = self.packed and self.member is None and not self.buffer
+        if here:
+            self.stream.seek(size, 1)
+        return here
+
+    def headers(self) -> dict[str, str]:
+        """The next record's headers by their names in lower case; none at the end of the file."""
+        while (line := self.line()) and not line.strip():
+            pass
+        if line and not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record begins with {line[:40]!r}")
+        found, name = {}, ""
+        while line and (line := self.line()).strip():
+            text = line.decode("utf-8", "replace")
+            if text[0] in " \t" and name:
+                found[name] += " " + text.strip()
+            else:
+                name, _, value = text.partition(":")
+                name = name.strip().lower()
+                found[name] = value.strip()
+        return found
 
 
 def record_bytes(row: Row) -> bytes:
@@ -78,23 +141,24 @@ def record_bytes(row: Row) -> bytes:
     return _packed("\r\n".join(lines).encode() + b"\r\n\r\n") + stored
 
 
-def read_records(stream: BinaryIO, wanted: dict[str, set[str]], with_payload: bool = True) -> Iterator[tuple]:
-    """Records whose headers have one of the wanted values; other payloads are skipped, not read."""
-    while head := _next_member(stream):
-        headers = {}
-        for line in head.decode().split("\r\n")[1:]:
-            name, _, value = line.partition(":")
-            headers[name.lower()] = value.strip()
-        stored = int(headers[_STORED.lower()])
+def read_records(stream: io.BufferedReader, wanted: dict[str, set[str]], with_payload: bool = True) -> Iterator[tuple]:
+    """Records whose headers have one of the wanted values; other payloads are passed over.
+
+    The payload is all that follows a record's headers, so that of a crawled
+    response begins with the HTTP headers.
+    """
+    content = _Content(stream)
+    while headers := content.headers():
+        length, stored = int(headers["content-length"]), headers.get(_STORED.lower())
         fields = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
         chosen = all(fields[column] in values for column, values in wanted.items())
         payload = None
         if chosen and with_payload:
-            payload = zlib.decompress(stream.read(stored), wbits=_GZIP)[:int(headers["content-length"])]
-        else:
-            stream.seek(stored, 1)
+            payload = content.take(length)
+        elif stored is None or not content.skip_members(int(stored)):
+            content.take(length, keep=False)
         if chosen:
-            size = fields["payload_bytes"]
+            size = fields["payload_bytes"] if stored else length
             yield (*(fields[c] for c in HEADERS if c != "payload_bytes"), None if size is None else int(size), payload)
 
 
@@ -109,7 +173,7 @@ class ArchivePart(InputPartition):
 
 
 class WarcSource(DataSource):
-    """``path``: the folder of archives.  ``payload`` set to false reads headers only."""
+    """``path``: an archive or a folder of them.  ``payload`` set to false reads headers only."""
 
     @classmethod
     def name(cls) -> str:
@@ -174,15 +238,24 @@ class WarcReader(DataSourceReader):
                 yield one
 
     def partitions(self) -> list[ArchivePart]:
+        """The manifest's archives, or where there is none, all that lie below the path."""
         store, folder = _store(self.path)
-        with store.open_input_stream(f"{folder}/{_MANIFEST}") as stream:
-            files = json.loads(stream.read())
+        if store.get_file_info(folder).type == pyarrow.fs.FileType.File:
+            return [ArchivePart([folder])]
+        if store.get_file_info(f"{folder}/{_MANIFEST}").type == pyarrow.fs.FileType.File:
+            with store.open_input_stream(f"{folder}/{_MANIFEST}") as stream:
+                files = [f"{folder}/{name}" for name in json.loads(stream.read())]
+        else:
+            below = store.get_file_info(pyarrow.fs.FileSelector(folder, recursive=True))
+            files = sorted(f.path for f in below if f.is_file and f.path.lower().endswith((".warc", ".warc.gz")))
+            if not files:
+                raise FileNotFoundError(f"no archives in {self.path}")
         return [ArchivePart([f]) for f in files] or [ArchivePart([])]
 
     def read(self, partition: ArchivePart) -> Iterator[tuple]:
-        store, folder = _store(self.path)
+        store, _ = _store(self.path)
         for name in partition.files:
-            with io.BufferedReader(store.open_input_file(f"{folder}/{name}"), 1 << 16) as stream:
+            with io.BufferedReader(store.open_input_file(name), 1 << 16) as stream:
                 yield from read_records(stream, self.wanted, self.with_payload)
 
 

@@ -243,6 +243,19 @@ def test_archives_round_trip(spark, scratch):
     assert plain.count(b"WARC/1.1\r\n") == 4 and plain.endswith(b"\r\n\r\n")
 
 
+@pytest.mark.parametrize("kind", ["plain", "by record", "one member"])
+def test_ordinary_archives_are_read(spark, scratch, kind):
+    bodies = [b"software: x\r\n", b"HTTP/1.1 200 OK\r\n\r\n<p>" + b"WARC/1.0\r\n\r\n" * 9000, b""]
+    records = [b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:%d>\r\nwarc-target-uri: http://a/\r\n b\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+               % (name, i, len(body), body) for i, (name, body) in enumerate(zip([b"warcinfo", b"response", b"metadata"], bodies))]
+    packed = {"plain": b"".join(records), "by record": b"".join(map(gzip.compress, records)), "one member": gzip.compress(b"".join(records))}[kind]
+    (Path(scratch) / ("crawl.warc" if kind == "plain" else "crawl.warc.gz")).write_bytes(packed)
+    got = {r["record_id"]: r for r in warc.read_archives(spark, scratch).collect()}
+    assert [bytes(got[f"<urn:{i}>"]["payload"]) for i in range(3)] == bodies and got["<urn:1>"]["target_uri"] == "http://a/ b"
+    only = warc.read_archives(spark, scratch, with_payload=False).where("warc_type = 'metadata'").collect()
+    assert [(r["record_id"], r["payload_bytes"], r["payload"]) for r in only] == [("<urn:2>", 0, None)]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((60, 16))
