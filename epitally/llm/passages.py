@@ -92,11 +92,10 @@ def _boundary_windows(docs: DataFrame, blocks: DataFrame) -> DataFrame:
 def repeated_factors(docs: DataFrame) -> DataFrame:
     """The parts of documents that are copies: rows (``doc_id``, ``start``, ``windows``).
 
-    Each document is factored against the blocks of all documents, itself
-    included.  A block whose anchor occurs once in the corpus is new text.
-    Where all blocks with one anchor hold the same words, they continue a
-    copied factor and count as a whole.  Where they differ, factors begin or
-    end there: blocks with equal words still count as a whole, and the windows
+    The blocks of all documents are grouped by anchor.  A block whose anchor
+    occurs once in the corpus is new text.  Where all blocks with one anchor
+    hold the same words, they are copies and count as a whole.  Where they
+    differ, copies may begin or end there: blocks with equal words still count as a whole, and the windows
     of one of them and of all other blocks are looked up one by one.
     """
     blocks = reference_blocks(docs)
