@@ -23,7 +23,7 @@ def share_out(sizes: list[int], weights: list[float], most: float) -> list[float
         unit = left / sum(weights[i] for i in open_)
         above = {i for i in open_ if unit * weights[i] > most * sizes[i]}
         for i in above or open_:
-            targets[i] = most * sizes[i] if above else unit * weights[i]
+            targets[i] = float(most * sizes[i]) if above else unit * weights[i]
         left -= sum(targets[i] for i in above)
         open_ = open_ - above if above else set()
     return targets

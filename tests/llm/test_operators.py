@@ -277,3 +277,16 @@ def test_empty_tables(spark, docs):
     assert passages.drop_repeated_passages(none).count() == jaccard_join.similar_documents(none).count() == 0
     assert mixing.mix(none).count() == language_model.score_documents(none, none).count() == license_scan.scan(none).count() == 0
     assert line_dedup.drop_repeated_lines(none, line_dedup.LineIndex.of(none)).count() == 0
+
+
+def test_mix_with_a_source_far_below_its_share(spark):
+    """The small first source stops at three times its size; the others share the rest by weight."""
+    docs = spark.createDataFrame([(i, "word " * 10, "a" if i < 4 else "b" if i < 60 else None) for i in range(120)],
+                                 "doc_id long, text string, source string")
+    rows = mixing.mix(docs).collect()
+    targets = {row["source"]: row["target"] for row in rows}
+    assert targets == {"a": 120.0, "b": 720.0, None: 360.0}
+    for source, target in targets.items():
+        taken = sum(row["copies"] * row["size"] for row in rows if row["source"] == source)
+        assert abs(taken - target) <= 10 and all(row["copies"] <= 3 for row in rows)
+    assert mixing.repeat_to_weights(docs).where("source = 'a'").count() == 12
