@@ -48,9 +48,12 @@ def flat_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     return LOWER[data] if lower else data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and each text's range in that list of words."""
-    word = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each text's range in that list of words.
+
+    ``space`` tells for each byte value whether it stands between words.
+    """
+    word = ~space[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
