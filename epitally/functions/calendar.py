@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,13 +42,23 @@ def day_column_date(name: str) -> dt.date:
     return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
 
 
-def month_slices(dates: list[dt.date]) -> list[tuple[int, int, int, int]]:
-    """Runs of consecutive positions in one calendar month: (year, month, start, length)."""
+def _slices(dates: list[dt.date], period: Callable[[dt.date], tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     out: list[tuple[int, int, int, int]] = []
     for i, d in enumerate(dates):
-        if out and out[-1][0] == d.year and out[-1][1] == d.month and out[-1][2] + out[-1][3] == i:
-            y, m, s, n = out[-1]
-            out[-1] = (y, m, s, n + 1)
+        key = period(d)
+        if out and out[-1][:2] == key and out[-1][2] + out[-1][3] == i:
+            *_, s, n = out[-1]
+            out[-1] = (*key, s, n + 1)
         else:
-            out.append((d.year, d.month, i, 1))
+            out.append((*key, i, 1))
     return out
+
+
+def month_slices(dates: list[dt.date]) -> list[tuple[int, int, int, int]]:
+    """Runs of consecutive positions in one calendar month: (year, month, start, length)."""
+    return _slices(dates, lambda d: (d.year, d.month))
+
+
+def week_slices(dates: list[dt.date]) -> list[tuple[int, int, int, int]]:
+    """Runs of consecutive positions in one ISO week: (week-year, week, start, length)."""
+    return _slices(dates, lambda d: tuple(d.isocalendar())[:2])

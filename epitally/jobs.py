@@ -22,7 +22,7 @@ from epitally.sources.bulletins import read_bulletins_csv
 from epitally.sources.lookup import LOOKUP_SCHEMA, clean_lookup, read_lookup
 from epitally.sources.results import append_documents, publish_messages, write_results, write_staged, write_table
 from epitally.sources.wide_series import load_series, read_wide_csv, series_set
-from epitally.streaming import counter_feed, topics
+from epitally.streaming import case_counts, counter_feed, topics
 
 
 def _series(spark: SparkSession, args):
@@ -57,6 +57,10 @@ def _options(pairs: list[str]) -> dict[str, str]:
     return dict(p.split("=", 1) for p in pairs or [])
 
 
+def _source_settings(args) -> dict:
+    return {"source_format": args.source_format, "source_options": _options(args.source_option)}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="epitally")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -100,9 +104,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default="mongodb")
     p.add_argument("--path")
     p.add_argument("--option", action="append")
-    for name in ("counter-feed-stream", "relay-topic", "topic-hourly-counts"):
+    for name in ("counter-feed-stream", "relay-topic", "topic-hourly-counts", "topic-case-counts"):
         p = sub.add_parser(name)
-        p.add_argument("--source", required=True)
+        p.add_argument("--source", required=name == "counter-feed-stream", help="folder of files; a broker needs none")
+        if name != "counter-feed-stream":
+            p.add_argument("--source-format", default="parquet", help="a file format, or a connector's such as kafka")
+            p.add_argument("--source-option", action="append", help="name=value, for example subscribe=hbase1")
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--quarantine")
@@ -144,13 +151,18 @@ def main(argv: list[str] | None = None) -> None:
                              args.checkpoint, weekly_path=args.weekly, available_now=args.available_now)
         if not args.available_now:
             q.awaitTermination()
+    elif args.job == "topic-case-counts":
+        q = case_counts.run(spark, args.source, args.output, args.quarantine or f"{args.output}_quarantine", args.checkpoint,
+                            available_now=args.available_now, **_source_settings(args))
+        if not args.available_now:
+            q.awaitTermination()
     elif args.job == "relay-topic":
         q = topics.run_relay(spark, args.source, args.output, args.checkpoint, sink_format=args.format,
-                             options=_options(args.option), available_now=args.available_now)
+                             options=_options(args.option), available_now=args.available_now, **_source_settings(args))
         if not args.available_now:
             q.awaitTermination()
     elif args.job == "topic-hourly-counts":
         q = topics.run_hourly_counts(spark, args.source, args.output, args.checkpoint,
-                                     available_now=args.available_now)
+                                     available_now=args.available_now, **_source_settings(args))
         if not args.available_now:
             q.awaitTermination()

@@ -5,14 +5,16 @@ within the month.  ``monthly_trend_clusters`` runs 10 fixed-seed Lloyd rounds
 on them (all months at once, one array per month, since a month holds at most
 50 points); ``monthly_trend_clusters_model`` fits one MLlib model per month.
 ``monthly_trend_clusters_all`` clusters every place's monthly slope, with the
-distributed loop because a month is then unbounded.
+distributed loop because a month is then unbounded.  ``epidemic_curve_clusters``
+groups places by their whole curve instead of one slope.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.calendar import week_slices
 from epitally.operators import kmeans as km
 from epitally.plans import series as ps
 from epitally.plans.regional import region_lookup_clean, with_continent
@@ -88,6 +90,30 @@ def agreement(fixed: DataFrame, fitted: DataFrame) -> DataFrame:
                     rand.alias("rand_index"), ari.alias("adjusted_rand_index"))
 
 
+def epidemic_curves(series: SeriesSet) -> DataFrame:
+    """Each place's cases and the share of them in every ISO week; places without cases have no curve.
+
+    The first day is left out, as it holds the starting total.
+    """
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
+    weeks = [total(F.slice("new", start + 1, days)) for _, _, start, days in week_slices(list(series.dates[1:]))]
+    days = series.df.select(*PLACE, F.slice("daily", 2, max(len(series.dates) - 1, 0)).alias("new"))
+    sums = days.select(*PLACE, total(F.col("new")).alias("cases"), F.array(*weeks).alias("weeks")).where("cases > 0")
+    return sums.select(*PLACE, "cases", F.transform("weeks", lambda week: week.cast("double") / F.col("cases").cast("double")).alias("curve"))
+
+
+def curve_clusters(series: SeriesSet, k: int = K) -> DataFrame:
+    """Places grouped by the shape of their curve; clusters are numbered by their mean curve's average week."""
+    labelled = km.fit_vectors(epidemic_curves(series), "curve", k)
+    add = lambda total, value: total + value
+    middle = F.aggregate(F.transform("centre", lambda share, week: share * week), F.lit(0.0), add)
+    # There are k rows to number.
+    order = Window.orderBy(middle, "centre")
+    numbers = labelled.select("cluster", "centre").distinct().select("cluster", (F.row_number().over(order) - 1).alias("number"))
+    distance = F.sqrt(F.aggregate(F.zip_with("curve", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), add))
+    return labelled.join(numbers, "cluster").select(*PLACE, "cases", F.col("number").cast("int").alias("cluster"), distance.alias("distance"))
+
+
 # -- queries ----------------------------------------------------------------
 
 def monthly_trend_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +172,8 @@ def cluster_continent_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = with_continent(labels, region_lookup_clean(spark, tables_dir), how="left")
     return (matched.groupBy(*MONTH, "cluster", "continent").agg(F.count(F.lit(1)).alias("places"))
             .select(*MONTH, "cluster", "continent", "places"))
+
+
+def epidemic_curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All places in four clusters by the shape of their whole epidemic curve."""
+    return curve_clusters(load_series(spark, tables_dir))

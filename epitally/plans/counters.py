@@ -10,7 +10,9 @@ partitioning on area already satisfies, so no further shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.calendar import iso_week_year, month_of, week_label, year_of
@@ -101,6 +103,38 @@ def late_rows(typed: DataFrame, hours: float = 24.0) -> DataFrame:
             .select("area", "report_time", "received_at", "delay_hours"))
 
 
+def revision_history(typed: DataFrame) -> DataFrame:
+    """Every revision with its rank in the order by which the current table picks the last one."""
+    revisions = Window.partitionBy("area", "date")
+    return (typed.withColumn("rank", F.row_number().over(revisions.orderBy(*REVISION_PREFERENCE)).cast("long"))
+            .withColumn("is_current", F.col("rank") == F.count(F.lit(1)).over(revisions))
+            .select("area", "date", "rank", "report_time", "received_at", "healed", "swabs", "is_current"))
+
+
+def first_weekly_means(typed: DataFrame) -> DataFrame:
+    """Each area's weekly means as known when the week closed, at midnight before the next Monday.
+
+    A Sunday's value is the base of Monday's increase, so a revision of it also
+    counts for the next week, up to that week's own close.
+    """
+    monday = F.date_trunc("week", "date").cast("date")
+    weeks = F.when(F.weekday("date") == 6, F.array(monday, F.date_add("date", 1))).otherwise(F.array(monday))
+    known = (typed.withColumn("monday", F.explode(weeks))
+             .where(F.col("received_at") < F.date_add("monday", 7).cast("timestamp_ntz")))
+    then = latest_revision(known, ["area", "monday", "date"], REVISION_PREFERENCE, ["healed", "swabs"])
+    increments = calendar_increments(then, ["area", "monday"], "date", ["healed", "swabs"])
+    return weekly_means(increments.where(F.col("date") >= F.col("monday")))
+
+
+def restatements(typed: DataFrame) -> DataFrame:
+    """Each final weekly mean beside the one known at the week's close, and whether they differ."""
+    measures = ["healed", "swabs", "days"]
+    first = first_weekly_means(typed).select("area", "year", "week", *[F.col(m).alias(f"first_{m}") for m in measures])
+    same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"first_{m}")) for m in measures])
+    return (weekly_means(daily_increments(merge_current(typed))).join(first, ["area", "year", "week"], "left")
+            .select("area", "year", "week", *[f"first_{m}" for m in measures], *measures, (~same).alias("restated")))
+
+
 def all_area_increments(increments: DataFrame) -> DataFrame:
     return (increments.groupBy("date")
             .agg(F.sum("healed").alias("healed"), F.sum("swabs").alias("swabs"),
@@ -162,3 +196,13 @@ def weekly_counter_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_counter_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed reduced to report time, area and the two counters, text unchanged."""
     return src.staged_rows(src.read_bulletins(spark, tables_dir))
+
+
+def counter_feed_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All revisions of every area and date in their order; the last is the one in the current table."""
+    return revision_history(counter_feed_typed(spark, tables_dir))
+
+
+def weekly_means_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late and revised bulletins changed each weekly mean after its week had closed."""
+    return restatements(src.typed_rows(src.read_bulletins(spark, tables_dir), distinct=False))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.session import run_folder, table_path
-from epitally.streaming import counter_feed, topics
+from epitally.streaming import case_counts, counter_feed, topics
 
 
 def streaming_counter_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +42,10 @@ def relay_topic_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "relay")
     topics.run_relay(spark, table_path(tables_dir, "feed_messages"), f"{root}/cells", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/cells").select("partition", "offset", "row_key", "table", "family", "value")
+
+
+def topic_case_counts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest count per place and date, from the streaming job over topic hbase1."""
+    root = run_folder(spark, "case_counts")
+    case_counts.run(spark, table_path(tables_dir, "feed_messages"), f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint")
+    return case_counts.read_counts(spark, f"{root}/current")

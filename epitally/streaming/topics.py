@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators.revisions import latest_revision
-from epitally.sources.messages import MESSAGE_ID, MESSAGE_SCHEMA
+from epitally.sources.messages import FILE_FORMATS, MESSAGE_ID, stream_messages
 from epitally.streaming.tables import read_table, stream_source_path, upsert
 
 RELAY_TOPIC = "hbase1"
@@ -24,11 +24,14 @@ CELL_TABLE = "t"
 CELL_FAMILY = "c"
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def read_stream(spark: SparkSession, source: str | None, max_files_per_trigger: int | None = None,
+                source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
+    """Messages from files or from a broker, see ``stream_messages``."""
+    options = dict(source_options or {})
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(spark, path))
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    files = source_format in FILE_FORMATS
+    return stream_messages(spark, stream_source_path(spark, source) if files else source, source_format, options)
 
 
 def hour_of(ts: F.Column) -> F.Column:
@@ -44,8 +47,8 @@ def hourly_counts(stream: DataFrame, watermark: str | None = None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def run_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+def run_hourly_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True, **source_settings):
     def batch(df: DataFrame, epoch_id: int) -> None:
         rows = (df.withColumn("day", F.to_date("window_start"))
                 .withColumn("_epoch", F.lit(epoch_id).cast("long")))
@@ -53,7 +56,7 @@ def run_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint:
         upsert(spark, table, rows, "day",
                lambda r: latest_revision(r, ["topic", "window_start"], ["_epoch"], ["messages", "_epoch", "day"]))
 
-    writer = (hourly_counts(read_stream(spark, source, max_files_per_trigger)).writeStream
+    writer = (hourly_counts(read_stream(spark, source, max_files_per_trigger, **source_settings)).writeStream
               .outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -74,11 +77,11 @@ def cells(stream: DataFrame, topic: str = RELAY_TOPIC) -> DataFrame:
                          F.lit(CELL_TABLE).alias("table"), F.lit(CELL_FAMILY).alias("family"), "value")
 
 
-def run_relay(spark: SparkSession, source: str, sink: str, checkpoint: str, topic: str = RELAY_TOPIC,
+def run_relay(spark: SparkSession, source: str | None, sink: str, checkpoint: str, topic: str = RELAY_TOPIC,
               sink_format: str = "parquet", options: dict[str, str] | None = None,
-              max_files_per_trigger: int | None = None, available_now: bool = True):
+              max_files_per_trigger: int | None = None, available_now: bool = True, **source_settings):
     """Relay the topic into cells.  File formats give exactly-once output through the sink's log."""
-    writer = (cells(read_stream(spark, source, max_files_per_trigger), topic).writeStream
+    writer = (cells(read_stream(spark, source, max_files_per_trigger, **source_settings), topic).writeStream
               .format(sink_format).options(**(options or {}))
               .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
