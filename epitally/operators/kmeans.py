@@ -228,29 +228,32 @@ def fit_mllib_per_group(points: DataFrame, groups: list[str], value: str, k: int
     return spark.createDataFrame(rows, schema)
 
 
-def fit_vectors(points: DataFrame, value: str, k: int = 4, starts: int = 10, max_iter: int = 200) -> DataFrame:
+def fit_vectors(points: DataFrame, value: str, k: int = 4, starts: int = 20, max_iter: int = 200) -> DataFrame:
     """Cluster arrays of doubles of one length: ``points`` with a column ``cluster`` and the cluster's mean ``centre``.
 
-    k-means finds a local optimum, so it runs from several starts and the least
-    sum of squared distances wins.  Equal arrays share a cluster; there are
-    fewer than ``k`` clusters if fewer arrays differ.
+    k-means finds a local optimum, so it runs from several random starts and the
+    least sum of squared distances wins.  Equal arrays count as one with a
+    weight and share a cluster; there are fewer than ``k`` clusters if fewer
+    arrays differ.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    rows = checkpointed(points.withColumn("_features", array_to_vector(value)))
-    if rows.isEmpty():
-        return points.select("*", F.lit(None).cast("int").alias("cluster"), F.col(value).alias("centre"))
+    rows = checkpointed(points.groupBy(value).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+                        .withColumn("_features", array_to_vector(value)))
+    k = min(k, rows.limit(k).count())
+    if k < 2:
+        return points.select("*", F.lit(0).alias("cluster"), F.col(value).alias("centre"))
 
     def fit(seed: int):
-        return KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="_features", predictionCol="cluster").fit(
-            rows.select("_features"))
+        return KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, initMode="random", featuresCol="_features",
+                      weightCol="_weight", predictionCol="cluster").fit(rows)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     labelled = checkpointed(best.transform(rows))
-    # The mean of the rows that carry a label, whatever centre the last round ended with; k rows.
-    centres = labelled.groupBy("cluster").agg(Summarizer.mean(F.col("_features")).alias("_mean"))
-    return labelled.join(centres.select("cluster", vector_to_array("_mean").alias("centre")), "cluster").select(
-        *points.columns, "cluster", "centre")
+    # The mean of the rows that carry a label, whatever centre the last round ended with.
+    centres = labelled.groupBy("cluster").agg(
+        vector_to_array(Summarizer.mean(F.col("_features"), F.col("_weight"))).alias("centre"))
+    return points.join(labelled.select(value, "cluster").join(centres, "cluster"), value).select(*points.columns, "cluster", "centre")

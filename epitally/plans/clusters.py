@@ -104,7 +104,7 @@ def epidemic_curves(series: SeriesSet) -> DataFrame:
 
 def curve_clusters(series: SeriesSet, k: int = K) -> DataFrame:
     """Places grouped by the shape of their curve; clusters are numbered by their mean curve's average week."""
-    labelled = km.fit_vectors(epidemic_curves(series), "curve", k)
+    labelled = km.fit_vectors(checkpointed(epidemic_curves(series)), "curve", k)
     add = lambda total, value: total + value
     middle = F.aggregate(F.transform("centre", lambda share, week: share * week), F.lit(0.0), add)
     # There are k rows to number.
