@@ -75,7 +75,9 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     directly), ``component_id`` (the smallest id that links lead to) and
     ``kept`` (whether it is the vector's own).  Vectors that are null, empty or
     zero, hold null or non-finite components, or have no label or id link with
-    nothing.  Vectors of different widths are never compared.
+    nothing.  Vectors of different widths are never compared.  Rows that share an
+    id count as one vector and get the same result; if they differ, one of them
+    stands for all, always the same.
 
     Equal vectors count as one with a weight.  The others are compared exactly
     in blocks of those that pass the same filter; a few links whose vectors
@@ -87,10 +89,11 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     marked = sound.withColumn("h1", F.xxhash64("embedding")).withColumn("h2", F.xxhash64(F.lit(1), "embedding"))
     key = ["label", "h1", "h2"]
-    firsts = marked.groupBy(*key).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    copies = checkpointed(marked.select("vec_id", *key).join(firsts, key).select("vec_id", "first", "copies"))
-    units = checkpointed(sound.join(copies.where("vec_id = first").select("vec_id", "copies"), "vec_id")
-                         .withColumn("width", F.size("embedding")))
+    own = marked.groupBy("vec_id").agg(F.min(F.struct(*key)).alias("key")).select("vec_id", "key.*")
+    firsts = own.groupBy(*key).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    copies = checkpointed(own.join(firsts, key).select("vec_id", *key, "first", "copies"))
+    units = checkpointed(marked.join(copies.where("vec_id = first").drop("first"), ["vec_id", *key])
+                         .dropDuplicates(["vec_id"]).withColumn("width", F.size("embedding")))
     counts = {r["width"]: r["n"] for r in units.groupBy("width", "label").agg(F.count("*").alias("n"))
               .groupBy("width").agg(F.max("n").alias("n")).collect()}
 

@@ -85,8 +85,8 @@ def licence_spans(docs: DataFrame) -> DataFrame:
 
     All word pairs of a text are joined with the templates by hash, and so are
     its longer runs with those of whole licence texts.  Each hit votes for a
-    diagonal, its place in the text less its place in the template.  A name is
-    found where one diagonal has all its pairs.  For notices and licence texts,
+    diagonal, its place in the text less its place in the template.  A name or
+    short notice is found where one diagonal has all its pairs.  For others and licence texts,
     votes of neighbouring diagonals are merged, and the span stays if it has
     enough distinct pairs or runs and isn't much longer than the template.
     """
@@ -99,10 +99,10 @@ def licence_spans(docs: DataFrame) -> DataFrame:
             .withColumn("diagonal", F.col("at") - F.col("place")))
     votes = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "least", "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
-    names = votes.where("exact and size(places) = pairs")
+    names = votes.where("least = pairs and size(places) = pairs")
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     fresh = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > SLACK).cast("int"), F.lit(1))
-    notices = (votes.where("not exact").withColumn("fresh", fresh).withColumn("copy", F.sum("fresh").over(along))
+    notices = (votes.where("least < pairs").withColumn("fresh", fresh).withColumn("copy", F.sum("fresh").over(along))
                .groupBy("doc_id", "template", "label", "exact", "pairs", "least", "copy")
                .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
                .where((F.size("places") >= F.col("least")) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitally.llm import arrays
 from epitally.llm.cuckoo import CuckooFilter
@@ -176,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     A line's key is the line stripped of white space, with A-Z lower-cased.
     Keys of at least ten characters that two or more documents share keep
     their lines in the smallest ``doc_id`` only.  Adds ``n_lines`` (before)
-    and ``n_dropped``.  A null text counts as one empty line and becomes an
+    and ``n_dropped``, in place of columns of that name.  A null text counts as one empty line and becomes an
     empty text.  Rows that share an id count as one document; a row without an
     id neither loses lines nor makes others lose them.
     """
@@ -200,10 +201,18 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                 [pa.array(kept, pa.string()), batch.column("others"), counts, pa.array(dropped)],
                 names=["text", "others", "n_lines", "n_dropped"])
 
-    struct = packed.schema["others"].dataType.simpleString()
-    cleaned = packed.mapInArrow(run, f"text string, others {struct}, n_lines long, n_dropped long")
-    return cleaned.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns),
-                          "n_lines", "n_dropped")
+    kinds = T.StructType([T.StructField("text", T.StringType()), packed.schema["others"],
+                          T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    return packed.mapInArrow(run, kinds).select(
+        *(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")),
+        "n_lines", "n_dropped")
+
+
+def keep_first_lines(docs: DataFrame) -> DataFrame:
+    """The documents without lines that an earlier one has, with all other columns as they were."""
+    packed = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    return drop_repeated_lines(packed, LineIndex.of(docs)).select(
+        *(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitally.llm import arrays, boosted_trees
 from epitally.session import table_path
@@ -97,8 +98,8 @@ def document_statistics(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                 [*(batch.column(c) for c in names), *(pa.array(x, pa.int64()) for x in numbers), flat],
                 names=[*names, *STATISTICS])
 
-    columns = [f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in names]
-    return kept.mapInArrow(run, ", ".join([*columns, *(f"{k} {v}" for k, v in STATISTICS.items())]))
+    added = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in STATISTICS.items()))
+    return kept.mapInArrow(run, T.StructType([*(kept.schema[c] for c in names), *added]))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> tuple[boosted_trees.BoostedTrees, float] | None:

@@ -232,7 +232,7 @@ class WarcReader(DataSourceReader):
         for one in filters:
             column = one.attribute[0] if isinstance(one, (EqualTo, In)) else None
             if column in HEADERS and column != "payload_bytes":
-                values = {one.value} if isinstance(one, EqualTo) else set(one.value)
+                values = {one.value} if isinstance(one, EqualTo) else set(one.value) - {None}
                 self.wanted[column] = self.wanted.get(column, values) & values
             else:
                 yield one
