@@ -15,7 +15,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines that an earlier document has go."""
-    return line_dedup.drop_repeated_lines(docs, line_dedup.LineIndex.of(docs)).select(docs.columns)
+    return line_dedup.keep_first_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
