@@ -24,9 +24,9 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where no match of SPLIT goes over: runs without white space after one space or none, and white space up to them.
 CHUNKS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Text that one set of queries works on.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct words, and distinct chunks, whose ids a task remembers.
-KNOWN = 1 << 19
+KNOWN = 3 << 17
 
 #: Words of more bytes contract every place of their best pair in one round.
 LONG_WORD = 64
@@ -101,26 +101,33 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
 
-class Vocabulary:
-    """A rank file's tokens, their merge table and a DuckDB connection for the queries of one process."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file with their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.letters = np.array([self.ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
+
+def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
+    """A private in-memory database with one table."""
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    db.register("given", table)
+    db.execute(f"CREATE TABLE {name} AS FROM given")
+    db.unregister("given")
+    return db
+
+
+class Encoder:
+    """A vocabulary with its merge table, for the texts of one process."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.letters = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
         self.words: dict[bytes, bytes] = {}
         self.chunks: dict[str, bytes] = {}
-        merges = [(self.ranks[a], self.ranks[b], rank) for token, rank in self.ranks.items()
-                  for cut in range(1, len(token)) if (a := token[:cut]) in self.ranks and (b := token[cut:]) in self.ranks]
-        a, b, merged = np.array(merges, dtype=np.int32).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
-        tables = {"merges": pa.table({"a": a, "b": b, "merged": merged.astype(np.int64)}),
-                  "vocabulary": pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
-                                          "piece": [token.hex() for token in self.ranks]})}
-        for name, table in tables.items():
-            self.db.register("given", table)
-            self.db.execute(f"CREATE TABLE {name} AS FROM given")
-            self.db.unregister("given")
+        merges = [(ranks[a], ranks[b], rank) for token, rank in ranks.items()
+                  for cut in range(1, len(token)) if (a := token[:cut]) in ranks and (b := token[cut:]) in ranks]
+        a, b, merged = np.array(merges, dtype=np.int64).T
+        self.db = _database("merges", pa.table({"a": a.astype(np.int32), "b": b.astype(np.int32), "merged": merged}))
 
     def spell(self, words: list[bytes], query: str = CONTRACT) -> list[bytes]:
         """The token ids of distinct words, none of which is empty."""
@@ -151,6 +158,14 @@ class Vocabulary:
             self.chunks[chunk] = b"".join([self.words[word] for word in words])
         return [self.chunks[chunk] for chunk in chunks]
 
+
+class Decoder:
+    """A vocabulary's tokens by id, for the texts of one process."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.db = _database("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
+                                                    "piece": [token.hex() for token in ranks]}))
+
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes that each row of little-endian 32-bit ids stands for."""
         rows = [np.frombuffer(row.as_py() or b"", "<u4").astype(np.int32) for row in ids]
@@ -164,8 +179,18 @@ class Vocabulary:
 
 
 @cache
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+def _encoder(path: str) -> Encoder:
+    return Encoder(read_ranks(path))
+
+
+@cache
+def _decoder(path: str) -> Decoder:
+    return Decoder(read_ranks(path))
+
+
+def text_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The token ids of one text."""
+    return np.frombuffer(b"".join(_encoder(vocabulary).encode(CHUNKS.findall(text))), "<u4")
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -178,7 +203,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _vocabulary(vocabulary)
+        table = _encoder(vocabulary)
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             chunks = [CHUNKS.findall(text or "") for text in batch.column("text").to_pylist()]
             numbered = pa.array([chunk for text in chunks for chunk in text], pa.string()).dictionary_encode()
@@ -197,7 +222,7 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "ids", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(_vocabulary(vocabulary).decode(batch.column("ids")), pa.binary())],
+                [*batch.columns, pa.array(_decoder(vocabulary).decode(batch.column("ids")), pa.binary())],
                 names=["doc_id", "ids", "decoded"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.llm import byte_pairs
 from epitally.session import table_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +34,14 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 def token_ids(text: str | None, vocabulary: str) -> np.ndarray:
     """The text's token ids, then the end id; a null text has the end id alone."""
-    ids = _encoding(vocabulary).encode(text, allowed_special="all") if text else []
+    try:
+        ids = _encoding(vocabulary).encode(text, allowed_special="all") if text else []
+    except ValueError:
+        # The library's pattern gives up on very long runs of white space.
+        ids = []
+        for special in SPECIAL:
+            for number, part in enumerate(text.split(special)):
+                ids += ([SPECIAL[special]] if number else []) + byte_pairs.text_ids(part, vocabulary).tolist()
     return np.array([*ids, END], dtype="<u4")
 
 

@@ -16,7 +16,7 @@ PIECES = [" ", "  ", "\n", "\t", "\r\n", " ", "　", "\x1c", "a", "The", " meta
 @pytest.fixture(scope="module")
 def library():
     return tiktoken.Encoding("library", pat_str=byte_pairs.SPLIT.pattern, special_tokens={},
-                             mergeable_ranks=byte_pairs.Vocabulary(PATH).ranks)
+                             mergeable_ranks=byte_pairs.read_ranks(PATH))
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
@@ -35,13 +35,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
 
 def test_both_queries_agree_on_words():
     rng = random.Random(3)
-    table = byte_pairs.Vocabulary(PATH)
+    table = byte_pairs.Encoder(byte_pairs.read_ranks(PATH))
     words = [word.encode() for word in {"".join(rng.choices("etaoinsrh é=", k=rng.randint(1, 40))) for _ in range(2000)}]
     assert table.spell(words, byte_pairs.CONTRACT) == table.spell(words, byte_pairs.CONTRACT_ALL)
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    table = byte_pairs.Vocabulary(PATH)
+    table = byte_pairs.Encoder(byte_pairs.read_ranks(PATH))
     chunks = ["qwertz", " uiopü", "qwertz!"]
     first = table.encode(chunks)
     monkeypatch.setattr(byte_pairs, "KNOWN", 1)
