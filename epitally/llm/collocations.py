@@ -26,8 +26,10 @@ BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
 SLICE_BYTES = 16 << 20
+#: Size of the bit map of frequent words, as a power of two.
+FILTER_BITS = 23
 #: Suffixes that a group holds on average.
-GROUP_ROWS = 1 << 21
+GROUP_ROWS = 1 << 20
 #: A word is common if it could fill a group and has more than this share of all words, which 65,535 words can have.
 COMMON_SHARE = 1 / 65536
 
@@ -57,16 +59,32 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)], names=["lang", "name", "word", "n"])
 
 
-def _suffixes(batch: pa.RecordBatch) -> np.ndarray:
-    """One row for every word that another follows in its piece: the hashes of up to four words, 0 after the last."""
+def _frequent_bits(words: DataFrame, least: int) -> np.ndarray:
+    """A bit map of fixed size that has the place of every word with ``least`` occurrences, and of few others."""
+    rows = (words.where(F.col("n") >= least).withColumn("slot", F.shiftrightunsigned("name", 64 - FILTER_BITS))
+            .groupBy(F.shiftrightunsigned("slot", 6).alias("block"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
+    blocks = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    blocks[rows["block"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return blocks.view(np.uint64)
+
+
+def _suffixes(batch: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
+    """The hashes of up to four words from every word on, 0 after the last, where there are two or more.
+
+    A suffix ends with its piece and before an infrequent word, which no frequent phrase holds.
+    """
     data, starts, ends, text, piece = _words(batch)
     names = _names(batch, data, starts, ends, text)
+    slot = names >> np.uint64(64 - FILTER_BITS)
+    known = (frequent[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
     rows = np.zeros((len(names), MOST_WORDS), dtype=np.uint64)
-    rows[:, 0] = names
+    rows[known, 0] = names[known]
     for ahead in range(1, min(MOST_WORDS, len(names))):
-        same = (text[ahead:] == text[:-ahead]) & (piece[ahead:] == piece[:-ahead])
-        rows[:-ahead, ahead][same] = names[ahead:][same]
-    return rows[rows[:, 1] != 0] if len(names) else rows
+        goes_on = ((rows[:-ahead, ahead - 1] != 0) & known[ahead:]
+                   & (text[ahead:] == text[:-ahead]) & (piece[ahead:] == piece[:-ahead]))
+        rows[:-ahead, ahead][goes_on] = names[ahead:][goes_on]
+    return rows[rows[:, 1] != 0]
 
 
 def _settled(present: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -137,9 +155,11 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
     common = np.array([row["name"] for row in words.where(F.col("n") > max(total * COMMON_SHARE, GROUP_ROWS)).select("name").collect()],
                       dtype=np.int64).view(np.uint64)
 
+    frequent = _frequent_bits(words, least)
+
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            rows = _suffixes(batch)
+            rows = _suffixes(batch, frequent)
             settled = _settled(rows != 0, np.isin(rows, common))
             key = mixed(rows[:, 0])
             for word in range(1, MOST_WORDS):
