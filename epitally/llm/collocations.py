@@ -152,8 +152,10 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
     """
     total = words.agg(F.sum("n")).first()[0] or 0
     groups = -(-total // GROUP_ROWS) or 1
-    common = np.array([row["name"] for row in words.where(F.col("n") > max(total * COMMON_SHARE, GROUP_ROWS)).select("name").collect()],
-                      dtype=np.int64).view(np.uint64)
+    rows = words.where(F.col("n") > max(total * COMMON_SHARE, GROUP_ROWS)).select("name", "n").collect()
+    common = np.array([row["name"] for row in rows], dtype=np.int64).view(np.uint64)
+    order = np.argsort(common)
+    common, spread = common[order], np.array([-(-row["n"] // GROUP_ROWS) for row in rows], dtype=np.uint64)[order]
 
     frequent = _frequent_bits(words, least)
 
@@ -161,9 +163,12 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             rows = _suffixes(batch, frequent)
             settled = _settled(rows != 0, np.isin(rows, common))
-            key = mixed(rows[:, 0])
-            for word in range(1, MOST_WORDS):
-                key = np.where(settled > word, mixed(key ^ rows[:, word], word), key)
+            key = mixed(mixed(rows[:, 0]) ^ rows[:, 1])
+            # Further words spread a common second word over as many groups as its count fills, not over all.
+            wide = np.flatnonzero(np.isin(rows[:, 1], common))
+            further = mixed(rows[wide, 2], 1)
+            further = np.where(settled[wide] > 3, mixed(further ^ rows[wide, 3], 2), further)
+            key[wide] = mixed(key[wide] + further % spread[np.searchsorted(common, rows[wide, 1])], 3)
             group = (key % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             rows, group = rows[order], group[order]
