@@ -24,9 +24,9 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where no match of SPLIT goes over: runs without white space after one space or none, and white space up to them.
 CHUNKS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Text that one set of queries works on.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Distinct words, and distinct chunks, whose ids a task remembers.
-KNOWN = 3 << 17
+KNOWN = 1 << 18
 
 #: Words of more bytes contract every place of their best pair in one round.
 LONG_WORD = 64
@@ -109,7 +109,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     """A private in-memory database with one table."""
-    db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
     db.register("given", table)
     db.execute(f"CREATE TABLE {name} AS FROM given")
     db.unregister("given")
@@ -220,7 +220,7 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     kind = tokens.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "ids", SLICE_BYTES):
+        for batch in text_slices(batches, "ids", SLICE_BYTES // 2):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(_decoder(vocabulary).decode(batch.column("ids")), pa.binary())],
                 names=["doc_id", "ids", "decoded"])
