@@ -26,7 +26,7 @@ _LONG_SPAN = 64
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds ``max_bytes`` of text at most, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -37,6 +37,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # A worker waits for other tasks after this one; what it has freed should go back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

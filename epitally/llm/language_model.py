@@ -18,6 +18,7 @@ from epitally.session import checkpointed, table_path
 FREQUENT = 1 << 18
 #: The same for bytes with their contexts.
 FREQUENT_GRAMS = 1 << 19
+SLICE_BYTES = 4 << 20
 #: Grams of the context tree that a task works on at a time; a branch isn't divided.
 _PART = 1 << 18
 _BRANCH_BITS = 8 * (DEPTH + 1 - CUT)
@@ -53,7 +54,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     """How often each word (a hash) and each byte with the bytes before it occur: ``kind``, ``key``, ``n``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, max_bytes=SLICE_BYTES):
             data, offsets = arrays.flat_bytes(batch.column("text"), lower=True)
             words, word_counts = np.unique(_words(data, offsets)[0], return_counts=True)
             grams, gram_counts = np.unique(_grams(*_bytes_with_edges(data, offsets)[:2]), return_counts=True)
@@ -71,7 +72,7 @@ def _distinct_grams(docs: DataFrame) -> DataFrame:
     """Every byte with its context in ``docs``, once or more: ``key``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, max_bytes=SLICE_BYTES):
             data, offsets = arrays.flat_bytes(batch.column("text"), lower=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.unique(_grams(*_bytes_with_edges(data, offsets)[:2])))], names=["key"])

@@ -17,6 +17,7 @@ WINDOW = 35
 #: Words of an anchor, the unit by which reference blocks are indexed.
 ANCHOR = 12
 _PLACE_BITS = np.uint64(26)
+SLICE_BYTES = 4 << 20
 
 
 def _parse(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ def reference_blocks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, max_bytes=SLICE_BYTES):
             words, ranges, windows = _parse(batch.column("text"))
             if not len(windows):
                 continue
@@ -72,7 +73,7 @@ def _boundary_windows(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The hash and place of every single window in ``blocks``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, max_bytes=SLICE_BYTES):
             words, ranges, _ = _parse(batch.column("text"))
             lists = batch.column("blocks")
             fields = lists.flatten()
@@ -126,7 +127,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     factors = repeated_factors(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("factors"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, max_bytes=SLICE_BYTES):
             kept, before, removed = [], [], []
             for text, factors_ in zip(batch.column("text").to_pylist(), batch.column("factors")):
                 words = (text or "").encode().split()
