@@ -26,7 +26,7 @@ CHUNKS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Text that one set of queries works on.
 SLICE_BYTES = 2 << 20
 #: Distinct words, and distinct chunks, whose ids a task remembers.
-KNOWN = 1 << 18
+KNOWN = 3 << 17
 
 #: Words of more bytes contract every place of their best pair in one round.
 LONG_WORD = 64

@@ -1,4 +1,4 @@
-"""Removal of repeated passages: every document is parsed relative to all the others."""
+"""Removal of repeated passages: windows of words are grouped by an anchor in them and compared by hash."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from epitally.llm import arrays
 from epitally.session import checkpointed, table_path
 
 WINDOW = 35
-#: Words of an anchor, the unit by which reference blocks are indexed.
+#: Words of an anchor, by which windows are grouped.
 ANCHOR = 12
 _PLACE_BITS = np.uint64(26)
 SLICE_BYTES = 4 << 20
