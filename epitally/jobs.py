@@ -16,11 +16,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.plans import clusters, counters, exports, regional
+from epitally.plans import clusters, counters, delivery, exports, regional, reports
 from epitally.session import build_session
-from epitally.sources.bulletins import read_bulletins_csv
+from epitally.sources.bulletins import STAGED_COLUMNS, read_bulletins_csv
 from epitally.sources.lookup import LOOKUP_SCHEMA, clean_lookup, read_lookup
-from epitally.sources.results import append_documents, publish_messages, write_results, write_staged, write_table
+from epitally.sources.results import append_documents, publish_messages, read_staged, write_results, write_staged, write_table
 from epitally.sources.wide_series import load_series, read_wide_csv, series_set
 from epitally.streaming import case_counts, counter_feed, topics
 
@@ -39,6 +39,8 @@ def _lookup(spark: SparkSession, args) -> DataFrame:
 
 
 def _weekly_means(spark: SparkSession, args) -> DataFrame:
+    if args.staged_csv:
+        return counters.staged_weekly_means(read_staged(spark, args.staged_csv, STAGED_COLUMNS))
     if not args.feed_csv:
         return counters.weekly_counter_means(spark, args.tables)
     current = counters.current_from_raw(read_bulletins_csv(spark, args.feed_csv))
@@ -70,6 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--series-csv", nargs="+", help="wide CSV files of cumulative series (header dates)")
         p.add_argument("--date-format", default="M/d/yy")
         p.add_argument("--feed-csv", help="CSV files of daily bulletins, for the weekly counter means")
+        p.add_argument("--staged-csv", help="files written by stage-counter-feed, for the weekly counter means")
         p.add_argument("--lookup-csv", help="CSV lookup with columns name, region")
         p.add_argument("--output", required=True)
         p.add_argument("--top", type=int, help="places in the ranking (100, for clusters 50)")
@@ -98,12 +101,21 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--option", action="append")
     p = sub.add_parser("export-documents")
     p.add_argument("--tables", required=True)
-    p.add_argument("--result", choices=["weekly", "regional", "clusters", "clusters-model"], required=True)
+    p.add_argument("--result", choices=["weekly", "regional", "clusters", "clusters-model", "countries"], required=True)
     p.add_argument("--database", required=True)
     p.add_argument("--collection", required=True)
     p.add_argument("--format", default="mongodb")
     p.add_argument("--path")
     p.add_argument("--option", action="append")
+    p = sub.add_parser("deliver-results", help="send all results, then check that every row arrived")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--database", required=True)
+    for name, fmt in (("topic", "kafka"), ("store", "mongodb")):
+        p.add_argument(f"--{name}-format", default=fmt)
+        p.add_argument(f"--{name}-path", help="folder, for file formats")
+        p.add_argument(f"--{name}-option", action="append")
+    p.add_argument("--output", required=True, help="report")
+    p.add_argument("--differences", required=True, help="table of missing and unexpected rows")
     for name in ("counter-feed-stream", "relay-topic", "topic-hourly-counts", "topic-case-counts"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=name == "counter-feed-stream", help="folder of files; a broker needs none")
@@ -143,9 +155,18 @@ def main(argv: list[str] | None = None) -> None:
         docs = {"weekly": exports.export_weekly_means_documents,
                 "regional": exports.export_regional_stats_documents,
                 "clusters": exports.export_trend_cluster_documents,
-                "clusters-model": lambda s, t: exports.export_trend_cluster_documents(s, t, model=True)}
+                "clusters-model": lambda s, t: exports.export_trend_cluster_documents(s, t, model=True),
+                "countries": reports.country_report_documents}
         append_documents(docs[args.result](spark, args.tables), args.database, args.collection,
                          args.format, _options(args.option), args.path)
+    elif args.job == "deliver-results":
+        report, differing = delivery.deliver_and_audit(
+            spark, args.tables, delivery.Destination(args.topic_format, args.topic_path, _options(args.topic_option)),
+            delivery.Destination(args.store_format, args.store_path, _options(args.store_option)), args.database)
+        write_results(report, args.output)
+        write_table(differing, args.differences)
+        if not differing.where("missing > 0").isEmpty():
+            raise SystemExit(f"rows are missing at their destination, see {args.differences}")
     elif args.job == "counter-feed-stream":
         q = counter_feed.run(spark, args.source, args.output, args.quarantine or f"{args.output}_quarantine",
                              args.checkpoint, weekly_path=args.weekly, available_now=args.available_now)

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from epitally.functions.calendar import iso_week_year, month_of, week_label, year_of
 from epitally.operators.deltas import calendar_increments
 from epitally.operators.revisions import latest_revision
+from epitally.session import run_folder
 from epitally.sources import bulletins as src
+from epitally.sources.results import read_staged, write_staged
 
 # Preference among revisions of one area and day: received last, then the later
 # report-time text, then the greater counters.
@@ -64,6 +66,13 @@ def weekly_means(increments: DataFrame) -> DataFrame:
                     "days"))
 
 
+def staged_weekly_means(staged: DataFrame) -> DataFrame:
+    """Weekly means of a staged feed.  It has no arrival times, so the latest report of a day counts."""
+    typed = src.typed_rows(staged.withColumn("received_at", F.lit(None).cast("timestamp_ntz")), distinct=False)
+    current = latest_revision(typed, ["area", "date"], ["report_time", "healed", "swabs"], ["healed", "swabs"])
+    return weekly_means(daily_increments(current))
+
+
 def monthly_means(increments: DataFrame) -> DataFrame:
     return (increments
             .groupBy("area", year_of("date").alias("year"), month_of("date").alias("month"))
@@ -198,6 +207,13 @@ def stage_counter_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.staged_rows(src.read_bulletins(spark, tables_dir))
 
 
+def staged_feed_weekly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the feed as comma-separated files and compute the weekly means from those."""
+    path = run_folder(spark, "staged_feed")
+    write_staged(stage_counter_feed(spark, tables_dir), path)
+    return staged_weekly_means(read_staged(spark, path, src.STAGED_COLUMNS))
+
+
 def counter_feed_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All revisions of every area and date in their order; the last is the one in the current table."""
     return revision_history(counter_feed_typed(spark, tables_dir))

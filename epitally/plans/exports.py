@@ -7,6 +7,8 @@ loader of the result files would do.  The written copy also cuts the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,8 +106,8 @@ def export_trend_cluster_documents(spark: SparkSession, tables_dir: str, model:
     return as_documents(result, CLUSTERS_FIELDS)
 
 
-def publish_results_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One message per row of the four results: topic, result name, ordinal key and CSV value."""
+def published_results(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four published results, each read back from its written result file."""
     series = load_series(spark, tables_dir).checkpointed()
     lookup = regional.region_lookup_clean(spark, tables_dir)
     results = {
@@ -114,9 +116,14 @@ def publish_results_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
         "monthly_trend_clusters": clusters.fixed_seed_labels(series),
         "monthly_trend_clusters_model": clusters.model_labels(series),
     }
-    out = None
-    for name, keys, schema in PUBLISHED:
-        result = round_trip(spark, results[name], schema, name)
-        msgs = result_messages(name, result, keys)
-        out = msgs if out is None else out.unionByName(msgs)
-    return out
+    return {name: round_trip(spark, results[name], schema, name) for name, _, schema in PUBLISHED}
+
+
+def all_messages(results: dict[str, DataFrame]) -> DataFrame:
+    """One message per row of the published results."""
+    return reduce(DataFrame.unionByName, [result_messages(name, results[name], keys) for name, keys, _ in PUBLISHED])
+
+
+def publish_results_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One message per row of the four results: topic, result name, ordinal key and CSV value."""
+    return all_messages(published_results(spark, tables_dir))

@@ -103,3 +103,25 @@ def publish_messages(messages: DataFrame, topic: str, fmt: str = "kafka",
     else:
         target = f"{(path or '').rstrip('/')}/{topic}"
         messages.write.format(fmt).mode("append").options(**(options or {})).save(target)
+
+
+def read_documents(spark: SparkSession, schema: T.StructType, database: str, collection: str, fmt: str = "mongodb",
+                   options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
+    """The documents of ``database.collection`` with the fields of ``schema``, as ``append_documents`` wrote them."""
+    reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
+    if path is None:
+        return reader.option("database", database).option("collection", collection).load()
+    return reader.load(f"{path.rstrip('/')}/{database}/{collection}")
+
+
+def read_messages(spark: SparkSession, topic: str, fmt: str = "kafka", options: dict[str, str] | None = None,
+                  path: str | None = None) -> DataFrame:
+    """All messages of ``topic`` as text (result, key, value), as ``publish_messages`` wrote them."""
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt != "kafka":
+        return reader.load(f"{(path or '').rstrip('/')}/{topic}").select("result", "key", "value")
+    named = F.filter("headers", lambda header: header["key"] == "result")
+    return (reader.option("subscribe", topic).option("includeHeaders", "true").load()
+            .select(F.get(named, 0)["value"].cast("string").alias("result"), F.col("key").cast("string"), F.col("value").cast("string")))
