@@ -6,15 +6,17 @@ columns of ``RECORD`` and reading returns them.  Paths may be local or in any
 store that pyarrow opens; on a cluster they must be shared.
 
 Any WARC archive can be read, plain or compressed.  Those written here are
-compressed: the headers of a record are one gzip member and its payload is the
-next, whose length the headers give.  So readers can pass over a payload without
-decoding it, and any gzip tool yields a plain archive.
+compressed with one gzip member for each record, as the standard asks.  The
+member's extra field holds its length, so that this reader can pass over a
+payload without decoding it; other tools ignore that field.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -34,8 +36,10 @@ RECORD = ("warc_type string, record_id string, target_uri string, refers_to stri
 #: Columns that come from headers, so that filters on them spare the payload.
 HEADERS = {"warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Bytes"}
-_STORED = "X-Stored-Payload-Bytes"
 _GZIP = 31
+#: Header of a gzip member with an extra field: magic number and flags, time, system, then size, name, size and value of the field.
+_MEMBER = struct.Struct("<4sIHH2sHQ")
+_MAGIC, _LENGTH_FIELD = b"\x1f\x8b\x08\x04", b"ML"
 _MANIFEST = "manifest.json"
 _FILE_BYTES = 256 << 20
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,16 +55,25 @@ def _clean(value: object) -> str:
 
 
 def _packed(data: bytes) -> bytes:
-    """One gzip member."""
-    packer = zlib.compressobj(level=1, wbits=_GZIP)
-    return packer.compress(data) + packer.flush()
+    """One gzip member that tells its own length."""
+    packer = zlib.compressobj(level=1, wbits=-15)
+    body = packer.compress(data) + packer.flush() + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF)
+    return _MEMBER.pack(_MAGIC, 0, 0xFF00, 12, _LENGTH_FIELD, 8, _MEMBER.size + len(body)) + body
+
+
+def _member_length(start: bytes) -> int | None:
+    """The length of a gzip member, if it tells."""
+    if len(start) < _MEMBER.size:
+        return None
+    magic, _, _, _, field, _, length = _MEMBER.unpack_from(start)
+    return length if (magic, field) == (_MAGIC, _LENGTH_FIELD) else None
 
 
 class _Content:
     """The plain content of an archive; gzip members are inflated one after the other."""
 
     def __init__(self, stream: io.BufferedReader):
-        self.stream, self.buffer, self.member = stream, bytearray(), None
+        self.stream, self.buffer, self.member, self.end = stream, bytearray(), None, None
         self.packed = stream.peek(2)[:2] == b"\x1f\x8b"
 
     def _more(self) -> bool:
@@ -69,7 +82,9 @@ class _Content:
         if not self.packed:
             self.buffer += chunk
         elif chunk:
-            self.member = self.member or zlib.decompressobj(wbits=_GZIP)
+            if self.member is None:
+                self.member, length = zlib.decompressobj(wbits=_GZIP), _member_length(chunk)
+                self.end = length and self.stream.tell() - len(chunk) + length
             self.buffer += self.member.decompress(chunk)
             if self.member.eof:
                 self.stream.seek(-len(self.member.unused_data), 1)
@@ -105,12 +120,14 @@ class _Content:
             if not self._more():
                 raise EOFError("the archive ends within a record")
 
-    def skip_members(self, size: int) -> bool:
-        """Pass over ``size`` compressed bytes, if a member begins here."""
-        here = self.packed and self.member is None and not self.buffer
-        if here:
-            self.stream.seek(size, 1)
-        return here
+    def skip_member(self) -> bool:
+        """Pass over the rest of a record whose member tells its length, unless all of it is decoded already."""
+        known = self.member is not None and self.end is not None
+        if known:
+            self.stream.seek(self.end)
+            self.buffer.clear()
+            self.member = None
+        return known
 
     def headers(self) -> dict[str, str]:
         """The next record's headers by their names in lower case; none at the end of the file."""
@@ -131,14 +148,13 @@ class _Content:
 
 
 def record_bytes(row: Row) -> bytes:
-    """One compressed record.  Null headers are left out, and a revisit has no payload."""
+    """One compressed record, dated now.  Null headers are left out, and a revisit has no payload."""
     payload = b"" if row["warc_type"] == "revisit" else bytes(row["payload"] or b"")
-    lines = ["WARC/1.1", *(f"{name}: {_clean(row[column])}" for column, name in HEADERS.items() if row[column] is not None)]
+    lines = ["WARC/1.1", f"WARC-Date: {dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}", *(f"{name}: {_clean(row[column])}" for column, name in HEADERS.items() if row[column] is not None)]
     if row["warc_type"] == "revisit":
         lines.append(f"WARC-Profile: {_SAME_PAYLOAD}")
-    stored = _packed(payload + b"\r\n\r\n")
-    lines += [f"{_STORED}: {len(stored)}", f"Content-Length: {len(payload)}"]
-    return _packed("\r\n".join(lines).encode() + b"\r\n\r\n") + stored
+    lines.append(f"Content-Length: {len(payload)}")
+    return _packed(b"".join(("\r\n".join(lines).encode(), b"\r\n\r\n", payload, b"\r\n\r\n")))
 
 
 def read_records(stream: io.BufferedReader, wanted: dict[str, set[str]], with_payload: bool = True) -> Iterator[tuple]:
@@ -149,17 +165,16 @@ def read_records(stream: io.BufferedReader, wanted: dict[str, set[str]], with_pa
     """
     content = _Content(stream)
     while headers := content.headers():
-        length, stored = int(headers["content-length"]), headers.get(_STORED.lower())
+        length = int(headers["content-length"])
         fields = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
         chosen = all(fields[column] in values for column, values in wanted.items())
         payload = None
         if chosen and with_payload:
             payload = content.take(length)
-        elif stored is None or not content.skip_members(int(stored)):
+        elif not content.skip_member():
             content.take(length, keep=False)
         if chosen:
-            size = fields["payload_bytes"] if stored else length
-            yield (*(fields[c] for c in HEADERS if c != "payload_bytes"), None if size is None else int(size), payload)
+            yield (*(fields[c] for c in HEADERS if c != "payload_bytes"), int(fields["payload_bytes"] or length), payload)
 
 
 @dataclass
@@ -305,10 +320,16 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every page to archives, then list the records that are read back."""
+    """Write every page to archives, then list the records that are read back.
+
+    Size and digest of a response are those of the payload as read; a revisit has none, so its headers count.
+    """
     path = run_folder(spark, "pages")
     write_archives(spark.read.parquet(table_path(tables_dir, "pages")), path)
     number = lambda column: F.regexp_extract(column, "page:(-?[0-9]+)", 1).cast("long")
-    return read_archives(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", F.expr("substring(payload_digest, 6)").alias("payload_digest"),
+    response = F.col("warc_type") == "response"
+    return read_archives(spark, path).withColumn("digest", F.sha1("payload")).select(
+        number("record_id").alias("page_id"),
+        F.when(response, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(response, _base32("digest")).otherwise(F.expr("substring(payload_digest, 6)")).alias("payload_digest"),
         F.col("warc_type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
