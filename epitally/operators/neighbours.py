@@ -60,6 +60,9 @@ def nearest(places: DataFrame, names: list[str], carry: list[str], k: int) -> Da
     settle ties in distance.  A neighbour holds ``millimetres``, its names and the
     columns to ``carry``.  At one location only the first ``k + 1`` by name can be
     anyone's nearest, so a crowded location costs no more than others.
+
+    Spark doesn't foresee how many rows the levels and cells make.  All joins merge sorted
+    rows, as it would otherwise take these tables for small and broadcast them.
     """
     places = checkpointed(places)
     spot, cell, origin = ["lat", "lon"], ["level", "x", "y", "z"], ["from_lat", "from_lon"]
@@ -69,19 +72,19 @@ def nearest(places: DataFrame, names: list[str], carry: list[str], k: int) -> Da
     renamed = lambda df: df.withColumnsRenamed(dict(zip(spot, origin)))
 
     full = cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("held")).where((F.col("held") > k) | (F.col("level") == 0))
-    own = cells.join(full, cell).groupBy(*spot).agg(F.max(F.struct(*cell, "held")).alias("own")).select(*spot, "own.*")
+    own = cells.join(full.hint("merge"), cell).groupBy(*spot).agg(F.max(F.struct(*cell, "held")).alias("own")).select(*spot, "own.*")
     by_distance = Window.partitionBy(*origin).orderBy("millimetres")
-    bounds = (renamed(own.where(F.col("held") > k)).join(cells.select(*cell, *spot), cell).select(*origin, between.alias("millimetres"))
+    bounds = (renamed(own.where(F.col("held") > k)).join(cells.select(*cell, *spot).hint("merge"), cell).select(*origin, between.alias("millimetres"))
               .withColumn("turn", F.row_number().over(by_distance)).where(F.col("turn") <= k + 1)
               .groupBy(*origin).agg(F.max("millimetres").alias("bound")).withColumnsRenamed(dict(zip(origin, spot))))
-    bounded = checkpointed(own.drop("held").join(bounds, spot, "left"))
+    bounded = checkpointed(own.drop("held").join(bounds.hint("merge"), spot, "left"))
 
-    found = (renamed(_cells_within(bounded)).join(cells, cell).withColumn("millimetres", between)
+    found = (renamed(_cells_within(bounded)).join(cells.hint("merge"), cell).withColumn("millimetres", between)
              .where(F.col("bound").isNull() | (F.col("millimetres") <= F.col("bound")))
              .select(*origin, "millimetres", F.inline("here")))
     closest = (found.withColumn("turn", F.row_number().over(by_distance.orderBy("millimetres", *names))).where(F.col("turn") <= k + 1)
                .groupBy(*origin).agg(F.array_sort(F.collect_list(F.struct("millimetres", *names, *carry))).alias("near"))
                .withColumnsRenamed(dict(zip(origin, spot))))
     itself = lambda one: F.struct(*(one[name] for name in names)) == F.struct(*names)
-    return (places.join(closest, spot)
+    return (places.join(closest.hint("merge"), spot)
             .withColumn("neighbours", F.slice(F.filter("near", lambda one: ~itself(one)), 1, k)).drop("near"))

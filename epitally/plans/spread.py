@@ -110,7 +110,9 @@ def hotspots(trends: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     ``trends`` has ``entity``, ``country``, ``slope`` and the number of ``days`` behind it, the
     same for all.  Places without a location or a slope count nowhere.
     """
-    near = nearest(trends.where(F.col("days") >= 2).join(locations, ["entity", "country"]), ["entity", "country"], ["slope", "days"], k)
+    # There are as many locations as places, so they are merged and not broadcast.
+    located = trends.where(F.col("days") >= 2).join(locations.hint("merge"), ["entity", "country"])
+    near = nearest(located, ["entity", "country"], ["slope", "days"], k)
     # Slopes over the same days are whole numbers over one divisor, so their mean is one exact division.
     squared = F.col("days").cast("long") * F.col("days")
     divisor = (squared * (squared - 1) / 12).cast("double")

@@ -90,6 +90,15 @@ def test_hotspots(spark, number):
     assert {tuple(row[:2]): tuple(row[2:]) for row in found.collect()} == expected
 
 
+def test_places_and_cells_are_not_broadcast(spark):
+    """Spark takes the tables behind this for small; they have many rows for every place."""
+    places = spark.range(40).selectExpr("cast(id as string) as entity", "'a' as country", "cast(id as double) as lat", "1.0D as lon",
+                                        "id / 67425D as slope", "30 as days")
+    found = spread.hotspots(places.select("entity", "country", "slope", "days"), places.select("entity", "country", "lat", "lon"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("is_hotspot").select("entity").collect() == [("39",)]
+
+
 def test_locations(spark):
     rows = [("a", "x", 5.0, 180.0), ("A ", "x", 5.0, 170.0), ("b", "x", 0.0, 0.0), ("c", "x", 91.0, 3.0), ("d", "x", None, 3.0),
             ("e", "x", float("nan"), 3.0), ("f", "x", 0.0, 3.0), (None, "y", 1.0, float("nan")), (None, "y", 2.0, 2.0)]
