@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.calendar import week_slices
@@ -18,20 +18,23 @@ def growth_waves(series: SeriesSet, least_days: int = 14) -> DataFrame:
     Position 0 holds the starting total, so week totals begin at position 7 and
     comparisons at position 14.  Runs shorter than ``least_days`` are left out.
     """
-    place = Window.partitionBy("entity", "country").orderBy("position")
-    days = (series.long("daily").where("position > 0")
-            .withColumn("week_total", F.sum("daily").over(place.rowsBetween(-6, 0)))
-            .withColumn("week_before", F.lag("week_total", 7).over(place))
-            .where((F.col("position") >= 14) & (F.col("week_total") > F.col("week_before")))
-            # Consecutive positions keep the same distance to their row number.
-            .withColumn("run", F.col("position") - F.row_number().over(place)))
-    peak = F.max(F.struct("week_total", (-F.col("position")).alias("earliest"), "date")).alias("peak")
-    return (days.groupBy("entity", "country", "run")
-            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days"),
-                 F.sum("daily").alias("cases"), peak)
-            .where(F.col("days") >= least_days)
-            .select("entity", "country", "start_date", "end_date", "days", "cases", F.col("peak.date").alias("peak_date"),
-                    F.col("peak.week_total").alias("peak_total"), (F.col("end_date") == F.lit(series.dates[-1])).alias("is_open")))
+    positions = F.sequence(F.lit(0), F.lit(len(series.dates) - 1))
+    week_total = lambda at: F.when(at >= 7, sum((F.get("daily", at - ago) for ago in range(1, 7)), F.get("daily", at)))
+    rising = lambda at: F.coalesce(F.get("totals", at) > F.get("totals", at - 7), F.lit(False))
+    # All of a place's days lie in its row, so its runs are found there; only waves become rows.
+    runs = F.arrays_zip(F.filter(positions, lambda at: rising(at) & ~rising(at - 1)).alias("first"),
+                        F.filter(positions, lambda at: rising(at) & ~rising(at + 1)).alias("last"))
+    days = F.col("last") - F.col("first") + 1
+    waves = (series.df.withColumn("totals", F.transform(positions, week_total))
+             .select("entity", "country", "daily", "totals", F.inline(F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= least_days)))
+             .withColumn("totals", F.slice("totals", F.col("first") + 1, days))
+             .withColumn("peak_total", F.array_max("totals")))
+    date = lambda position: F.element_at(series.date_array(), (position + 1).cast("int"))
+    return waves.select(
+        "entity", "country", date(F.col("first")).alias("start_date"), date(F.col("last")).alias("end_date"),
+        days.cast("long").alias("days"), _total(F.slice("daily", F.col("first") + 1, days)).alias("cases"),
+        date(F.col("first") + F.array_position("totals", F.col("peak_total")) - 1).alias("peak_date"), "peak_total",
+        (F.col("last") == len(series.dates) - 1).alias("is_open"))
 
 
 def _total(values: Column) -> Column:

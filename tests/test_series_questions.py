@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from epitally.plans import clusters, deaths, growth, regional
-from epitally.sources.wide_series import series_set
+from epitally.sources.wide_series import SeriesSet, series_set
 
 START = dt.date(2022, 11, 24)
 
@@ -63,6 +63,23 @@ def test_waves(spark, places):
     assert any(row[-1] for row in found) and not all(row[-1] for row in found)
 
 
+def planned(found) -> str:
+    return found._jdf.queryExecution().executedPlan().toString()
+
+
+def one_row_per_place(spark) -> SeriesSet:
+    rows = [("p", "a", list(range(60))), ("q", "a", [3] * 60)]
+    return SeriesSet(spark.createDataFrame(rows, "entity string, country string, daily array<long>"),
+                     tuple(START + dt.timedelta(days=i) for i in range(60)))
+
+
+def test_waves_need_no_sorting_of_days(spark):
+    """A place's days stay in its row, so memory does not grow with the number of days that a task reads."""
+    waves = growth.growth_waves(one_row_per_place(spark))
+    assert [(row["entity"], row["days"], row["is_open"]) for row in waves.collect()] == [("p", 46, True)]
+    assert "Exchange" not in planned(waves) and "Sort" not in planned(waves)
+
+
 def test_forecasts_are_exact_and_use_no_later_week(spark, places):
     series, days = wide(spark, places)
     expected = {}
