@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.calendar import iso_week_year, month_of, month_slices, week_label, year_of
+from epitally.functions.calendar import month_slices, week_slices
 from epitally.operators.deltas import previous_values
 from epitally.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from epitally.operators.stats import weekly_stats
@@ -77,13 +77,20 @@ def monthly_trends(series: SeriesSet) -> DataFrame:
 
 
 def period_totals(series: SeriesSet, weekly: bool) -> DataFrame:
-    long = series.long("daily")
+    """New cases of each place per ISO week or calendar month, and the number of dates.
+
+    A period's dates follow each other on the day axis, so its total is that of an array slice and no days are grouped.
+    """
     if weekly:
-        keys = [iso_week_year("date").alias("year"), week_label("date").alias("week")]
+        name, slices = "week", [(year, f"W{week}", start, days) for year, week, start, days in week_slices(list(series.dates))]
     else:
-        keys = [year_of("date").alias("year"), month_of("date").alias("month")]
-    return (long.groupBy("entity", "country", *keys)
-            .agg(F.sum("daily").alias("cases"), F.count(F.lit(1)).alias("days")))
+        name, slices = "month", month_slices(list(series.dates))
+    parts = [F.struct(F.lit(year).alias("year"), F.lit(period).alias(name), F.slice("daily", start + 1, days).alias("_y"))
+             for year, period, start, days in slices]
+    # Unknown counts are left out; a period of nothing else has no total.
+    total = F.aggregate("_y", F.lit(None).cast("long"), lambda sum_, value: F.coalesce(sum_ + value, sum_, value))
+    return (series.df.select("entity", "country", F.inline(F.array(*parts)))
+            .select("entity", "country", "year", name, total.alias("cases"), F.size("_y").cast("long").alias("days")))
 
 
 def daily_totals(long: DataFrame, keys: list[str]) -> DataFrame:

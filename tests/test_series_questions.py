@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from epitally.plans import clusters, deaths, growth, regional
+from epitally.plans import series as series_plans
 from epitally.sources.wide_series import SeriesSet, series_set
 
 START = dt.date(2022, 11, 24)
@@ -80,6 +81,21 @@ def test_waves_need_no_sorting_of_days(spark):
     assert "Exchange" not in planned(waves) and "Sort" not in planned(waves)
 
 
+@pytest.mark.parametrize("weekly", [True, False])
+def test_period_totals_need_no_grouping_of_days(spark, weekly):
+    """A place's days stay in its row, so memory does not grow with the number of days that a task reads."""
+    totals = series_plans.period_totals(one_row_per_place(spark), weekly)
+    expected = defaultdict(lambda: [0, 0])
+    for place, values in (("p", range(60)), ("q", [3] * 60)):
+        for i, value in enumerate(values):
+            day = START + dt.timedelta(days=i)
+            key = (day.isocalendar()[0], f"W{day.isocalendar()[1]}") if weekly else (day.year, day.month)
+            expected[place, "a", *key][0] += value
+            expected[place, "a", *key][1] += 1
+    assert sorted(map(tuple, totals.collect())) == sorted((*key, *value) for key, value in expected.items())
+    assert "Exchange" not in planned(totals) and "Aggregate" not in planned(totals)
+
+
 def test_forecasts_are_exact_and_use_no_later_week(spark, places):
     series, days = wide(spark, places)
     expected = {}
