@@ -25,6 +25,7 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
+#: Text whose equal suffixes are sent once; only their hashes are held together.
 SLICE_BYTES = 16 << 20
 #: Size of the bit map of frequent words, as a power of two.
 FILTER_BITS = 23
@@ -49,7 +50,7 @@ def _names(batch: pa.RecordBatch, data: np.ndarray, starts: np.ndarray, ends: np
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+    for batch in text_slices(batches, max_bytes=SLICE_BYTES // 4):
         data, starts, ends, text, _ = _words(batch)
         names, first, counts = np.unique(_names(batch, data, starts, ends, text), return_index=True, return_counts=True)
         raw = data.tobytes()
@@ -161,7 +162,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            rows = _suffixes(batch, frequent)
+            rows = np.concatenate([_suffixes(part, frequent) for part in text_slices([batch])])
             settled = _settled(rows != 0, np.isin(rows, common))
             key = mixed(mixed(rows[:, 0]) ^ rows[:, 1])
             # Further words spread a common second word over as many groups as its count fills, not over all.
@@ -171,11 +172,11 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
             key[wide] = mixed(key[wide] + further % spread[np.searchsorted(common, rows[wide, 1])], 3)
             group = (key % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
-            rows, group = rows[order], group[order]
+            group = group[order]
             cuts = np.flatnonzero(np.diff(group, prepend=-1))
             for start, end in zip(cuts, [*cuts[1:], len(rows)]):
                 # A group's words are sent once each, and its distinct suffixes as places in that list.
-                names, places = np.unique(rows[start:end], return_inverse=True)
+                names, places = np.unique(rows[order[start:end]], return_inverse=True)
                 places = places.reshape(-1, MOST_WORDS).astype(np.uint32)
                 places, counts = np.unique(places.view([("", np.uint32)] * MOST_WORDS).ravel(), return_counts=True)
                 small = np.uint16 if len(names) <= 1 << 16 else np.uint32
