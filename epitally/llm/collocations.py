@@ -4,7 +4,8 @@ Phrases are counted by multikey quicksort.  Every word starts a suffix of up to
 four words.  Suffixes go to a group by their leading words; each group sorts
 them by three-way partitioning, one word after the other, and the size of a
 partition of equal words is the count of that phrase.  Partitions below the
-least count are left unsorted.
+least count are left unsorted.  Pairs of words are counted first, by hash, since
+a frequent phrase holds none that is rare: suffixes end before such a pair.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 BETWEEN = BREAK.copy()
 BETWEEN[[0x20, 0x09]] = True
 
-#: Text whose equal suffixes are sent once; only their hashes are held together.
+#: Text whose equal pairs and suffixes are sent once; only their hashes are held together.
 SLICE_BYTES = 16 << 20
-#: Size of the bit map of frequent words, as a power of two.
-FILTER_BITS = 23
+#: Largest size of the bit map of frequent pairs, as a power of two.
+FILTER_BITS = 27
 #: Suffixes that a group holds on average.
 GROUP_ROWS = 1 << 20
 #: A word is common if it could fill a group and has more than this share of all words, which 65,535 words can have.
@@ -60,40 +61,86 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)], names=["lang", "name", "word", "n"])
 
 
-def _frequent_bits(words: DataFrame, least: int) -> np.ndarray:
-    """A bit map of fixed size that has the place of every word with ``least`` occurrences, and of few others."""
-    rows = (words.where(F.col("n") >= least).withColumn("slot", F.shiftrightunsigned("name", 64 - FILTER_BITS))
-            .groupBy(F.shiftrightunsigned("slot", 6).alias("block"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
-    blocks = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    blocks[rows["block"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return blocks.view(np.uint64)
+def _word_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and one of every word with the next in its piece, 0 for a piece's last word."""
+    data, starts, ends, text, piece = _words(batch)
+    names = _names(batch, data, starts, ends, text)
+    pairs = np.zeros(len(names), dtype=np.uint64)
+    first = np.flatnonzero((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]))
+    pairs[first] = mixed(mixed(names[first]) ^ names[first + 1])
+    return names, pairs
+
+
+def frequent_pairs(docs: DataFrame, total: int, least: int) -> tuple[np.ndarray, int]:
+    """A bit map that has the place of every pair of words with ``least`` occurrences, and of few others.
+
+    The leading bits of a pair's hash are its place.  The map's size does not
+    grow with the texts beyond ``FILTER_BITS``.  Also returns how often these
+    pairs occur together, in texts of ``total`` words.
+    """
+    bits = min(FILTER_BITS, max(16, total.bit_length() + 3))
+    # Each group counts the pairs of one stretch of the map.
+    lead = min(bits - 3, max(1, (total // (4 * GROUP_ROWS)).bit_length()))
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            pairs = np.concatenate([_word_pairs(part)[1] for part in text_slices([batch])])
+            pairs, counts = np.unique(pairs[pairs != 0], return_counts=True)
+            group = (pairs >> np.uint64(64 - lead)).astype(np.int64)
+            pairs = (pairs << np.uint64(lead) >> np.uint64(32)).astype(np.uint32)
+            cuts = np.flatnonzero(np.diff(group, prepend=-1))
+            for start, end in zip(cuts, [*cuts[1:], len(pairs)]):
+                # Equal counts side by side take next to no space when compressed.
+                order = start + np.argsort(counts[start:end], kind="stable")
+                yield pa.RecordBatch.from_pydict({
+                    "group": [int(group[start])], "pairs": [pairs[order].tobytes()],
+                    "counts": [counts[order].astype(np.uint32).tobytes()]})
+
+    def count(table: pa.Table) -> pa.Table:
+        pairs, counts = (np.frombuffer(b"".join(table[name].to_pylist()), np.uint32) for name in ("pairs", "counts"))
+        both = np.sort(pairs.astype(np.uint64) << np.uint64(32) | counts)
+        pairs, counts = both >> np.uint64(32), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        sums = np.add.reduceat(counts, first)
+        slot = (pairs[first[sums >= least]] >> np.uint64(32 - bits + lead)).astype(np.int64)
+        stretch = np.zeros(1 << (bits - lead - 3), dtype=np.uint8)
+        np.bitwise_or.at(stretch, slot >> 3, (1 << (slot & 7)).astype(np.uint8))
+        return pa.table({"group": table["group"][:1], "bits": pa.array([stretch.tobytes()], pa.binary()),
+                         "n": [int(sums[sums >= least].sum())]})
+
+    found = np.zeros((1 << lead, 1 << (bits - lead - 3)), dtype=np.uint8)
+    n = 0
+    for row in (docs.mapInArrow(route, "group long, pairs binary, counts binary")
+                .groupBy("group").applyInArrow(count, "group long, bits binary, n long").collect()):
+        found[row["group"]] = np.frombuffer(row["bits"], np.uint8)
+        n += row["n"]
+    return found.ravel(), n
 
 
 def _suffixes(batch: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
     """The hashes of up to four words from every word on, 0 after the last, where there are two or more.
 
-    A suffix ends with its piece and before an infrequent word, which no frequent phrase holds.
+    A suffix ends with its piece and before an infrequent pair, which no frequent phrase holds.
     """
-    data, starts, ends, text, piece = _words(batch)
-    names = _names(batch, data, starts, ends, text)
-    slot = names >> np.uint64(64 - FILTER_BITS)
-    known = (frequent[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-    rows = np.zeros((len(names), MOST_WORDS), dtype=np.uint64)
-    rows[known, 0] = names[known]
-    for ahead in range(1, min(MOST_WORDS, len(names))):
-        goes_on = ((rows[:-ahead, ahead - 1] != 0) & known[ahead:]
-                   & (text[ahead:] == text[:-ahead]) & (piece[ahead:] == piece[:-ahead]))
-        rows[:-ahead, ahead][goes_on] = names[ahead:][goes_on]
-    return rows[rows[:, 1] != 0]
+    names, pairs = _word_pairs(batch)
+    slot = (pairs >> np.uint64(64 - (8 * len(frequent) - 1).bit_length())).astype(np.int64)
+    goes_on = (pairs != 0) & (frequent[slot >> 3] >> (slot & 7) & 1).astype(bool)
+    starts = np.flatnonzero(goes_on)
+    rows = np.zeros((len(starts), MOST_WORDS), dtype=np.uint64)
+    rows[:, 0] = names[starts]
+    longer = np.arange(len(starts))
+    for ahead in range(1, MOST_WORDS):
+        longer = longer[goes_on[starts[longer] + ahead - 1]]
+        rows[longer, ahead] = names[starts[longer] + ahead]
+    return rows
 
 
 def _settled(present: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """How many leading words name a suffix's group: two, or more while the last of them is common.
+    """How many leading words name a suffix's group: two, or more while all of them are common.
 
-    One more than all words if every word from the second on is common.
+    One more than all words if every word is common.
     """
-    rare = present[:, 1:] & ~common[:, 1:]
+    rare = np.logical_or.accumulate(present & ~common, axis=1)[:, 1:]
     return np.where(rare.any(axis=1), rare.argmax(axis=1) + 2, MOST_WORDS + 1)
 
 
@@ -148,28 +195,27 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
     """Phrases of two to four words that occur ``least`` times or more: ``names`` of their words and count ``f``.
 
     ``words`` has the ``name`` and count ``n`` of every word.  No group grows with one common
-    phrase: suffixes whose second word is common are dealt out by further words, and the
-    parts' counts are added up.
+    phrase: suffixes whose first two words are common are dealt out by further words, and
+    the parts' counts are added up.
     """
     total = words.agg(F.sum("n")).first()[0] or 0
-    groups = -(-total // GROUP_ROWS) or 1
+    frequent, suffixes = frequent_pairs(docs, total, least)
+    groups = -(-suffixes // GROUP_ROWS) or 1
     rows = words.where(F.col("n") > max(total * COMMON_SHARE, GROUP_ROWS)).select("name", "n").collect()
     common = np.array([row["name"] for row in rows], dtype=np.int64).view(np.uint64)
     order = np.argsort(common)
     common, spread = common[order], np.array([-(-row["n"] // GROUP_ROWS) for row in rows], dtype=np.uint64)[order]
 
-    frequent = _frequent_bits(words, least)
-
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             rows = np.concatenate([_suffixes(part, frequent) for part in text_slices([batch])])
             settled = _settled(rows != 0, np.isin(rows, common))
             key = mixed(mixed(rows[:, 0]) ^ rows[:, 1])
-            # Further words spread a common second word over as many groups as its count fills, not over all.
-            wide = np.flatnonzero(np.isin(rows[:, 1], common))
+            # Further words spread two common words over as many groups as the rarer one's count fills, not over all.
+            wide = np.flatnonzero(settled > 2)
             further = mixed(rows[wide, 2], 1)
             further = np.where(settled[wide] > 3, mixed(further ^ rows[wide, 3], 2), further)
-            key[wide] = mixed(key[wide] + further % spread[np.searchsorted(common, rows[wide, 1])], 3)
+            key[wide] = mixed(key[wide] + further % spread[np.searchsorted(common, rows[wide, :2])].min(axis=1), 3)
             group = (key % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             group = group[order]
@@ -177,12 +223,14 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
             for start, end in zip(cuts, [*cuts[1:], len(rows)]):
                 # A group's words are sent once each, and its distinct suffixes as places in that list.
                 names, places = np.unique(rows[order[start:end]], return_inverse=True)
-                places = places.reshape(-1, MOST_WORDS).astype(np.uint32)
-                places, counts = np.unique(places.view([("", np.uint32)] * MOST_WORDS).ravel(), return_counts=True)
                 small = np.uint16 if len(names) <= 1 << 16 else np.uint32
+                # Four small places are one number, led by the first word's; sorted, they compress well by column.
+                whole = np.uint64 if small is np.uint16 else [("", small)] * MOST_WORDS
+                places = places.reshape(-1, MOST_WORDS)[:, ::-1].astype(small, order="C")
+                places, counts = np.unique(places.view(whole).ravel(), return_counts=True)
+                places = places.view(small).reshape(-1, MOST_WORDS)[:, ::-1]
                 yield pa.RecordBatch.from_pydict({
-                    "group": [int(group[start])], "names": [names.tobytes()],
-                    "places": [places.view(np.uint32).astype(small).tobytes()],
+                    "group": [int(group[start])], "names": [names.tobytes()], "places": [places.T.tobytes()],
                     "counts": [counts.astype(np.uint32).tobytes()]})
 
     def count(table: pa.Table) -> pa.Table:
@@ -190,7 +238,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame
         for row in table.select(["names", "places", "counts"]).to_pylist():
             names, counts = np.frombuffer(row["names"], np.uint64), np.frombuffer(row["counts"], np.uint32)
             small = np.uint16 if len(names) <= 1 << 16 else np.uint32
-            parts.append((names, np.frombuffer(row["places"], small).reshape(-1, MOST_WORDS), counts))
+            parts.append((names, np.frombuffer(row["places"], small).reshape(MOST_WORDS, -1).T, counts))
         names = np.unique(np.concatenate([np.zeros(1, np.uint64), *(part[0] for part in parts)]))
         rows = np.concatenate([np.searchsorted(names, own).astype(np.int32)[places] for own, places, _ in parts])
         weights = np.concatenate([counts for _, _, counts in parts]).astype(np.int64)

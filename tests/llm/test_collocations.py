@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from epitally.llm import collocations as module
@@ -58,5 +59,17 @@ def test_equals_count_of_every_phrase(spark, monkeypatch, rows, group_rows):
         assert sorted(map(tuple, found)) == every_phrase(rows, least, 80, top)
 
 
+def test_only_suffixes_of_frequent_pairs_are_sent(spark):
+    # Every word is frequent, but next to no pair of them is, apart from those of one passage.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(100)) for _ in range(120)] + ["one common passage, found here"] * 40
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string")
+    frequent, n = module.frequent_pairs(docs, 12_200, 30)
+    assert n == 3 * 40
+    rows = module._suffixes(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)}), frequent)
+    assert 3 * 40 <= len(rows) < 4 * 40
+    assert sorted((row != 0).sum() for row in rows[-3:]) == [2, 2, 3]
+
+
 def test_empty_table(spark):
     assert module.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
