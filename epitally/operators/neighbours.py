@@ -3,11 +3,13 @@
 Comparing every place with every other would grow with the square of their
 number.  Instead the globe lies in a cube that is halved again and again.
 The places in the smallest cell that holds enough of them bound how far the nearest
-can be, and only cells within that distance are searched.
+can be, and only cells within that distance are searched.  Levels end where no cell holds enough.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,19 +33,28 @@ def _positioned(points: DataFrame) -> DataFrame:
     return points.withColumns({"at_x": F.cos(lat) * F.cos(lon) + 1, "at_y": F.cos(lat) * F.sin(lon) + 1, "at_z": F.sin(lat) + 1})
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """Each point once for every level, with the cell that holds it there."""
+def _cells(points: DataFrame, levels: list[int]) -> DataFrame:
+    """Each point once for every one of the ``levels``, with the cell that holds it there."""
     side = F.pow(F.lit(2.0), F.col("level") - 1)
     cell = lambda axis: F.least(F.floor(F.col(f"at_{axis}") * side), (side * 2 - 1).cast("long"))
-    return (_positioned(points).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_DEPTH))))
+    return (_positioned(points).withColumn("level", F.explode(F.lit(levels)))
             .select(*points.columns, "level", *(cell(axis).alias(axis) for axis in "xyz")))
 
 
+def _deepest_full(points: DataFrame, k: int) -> int:
+    """The last level with a cell that holds more than ``k`` points, or 0.
+
+    A cell's parent holds no fewer, so the levels are halved to find it.
+    """
+    none_full = lambda level: _cells(points, [level]).groupBy("x", "y", "z").count().where(F.col("count") > k).isEmpty()
+    return bisect_left(range(1, _DEPTH + 1), True, key=none_full)
+
+
 def _cells_within(points: DataFrame) -> DataFrame:
     """Each point once for every cell of its level that is no farther than ``bound`` millimetres."""
     side = F.pow(F.lit(2.0), 1 - F.col("level"))
-    # The straight line through the globe, a little longer for rounding; without a bound the one cell of level 0 holds all.
-    reach = F.coalesce(2 * F.sin(F.col("bound") / (2 * EARTH_RADIUS_MM)), F.lit(2.0)) + 1e-9
+    # The straight line through the globe, a little longer for rounding.
+    reach = 2 * F.sin(F.col("bound") / (2 * EARTH_RADIUS_MM)) + 1e-9
     out = _positioned(points).withColumns({"side": side, "reach": reach * reach, "apart": F.lit(0.0)})
     for axis in "xyz":
         start, at = F.col(axis) * F.col("side"), F.col(f"at_{axis}")
@@ -61,30 +72,40 @@ def nearest(places: DataFrame, names: list[str], carry: list[str], k: int) -> Da
     columns to ``carry``.  At one location only the first ``k + 1`` by name can be
     anyone's nearest, so a crowded location costs no more than others.
 
+    The search compares numbered locations and knows nothing of the places there.  Their names and
+    carried columns join the nearest locations at the end, and so aren't sent along with every cell.
+
     Spark doesn't foresee how many rows the levels and cells make.  All joins merge sorted
     rows, as it would otherwise take these tables for small and broadcast them.
     """
-    places = checkpointed(places)
-    spot, cell, origin = ["lat", "lon"], ["level", "x", "y", "z"], ["from_lat", "from_lon"]
-    first = places.withColumn("turn", F.row_number().over(Window.partitionBy(*spot).orderBy(*names))).where(F.col("turn") <= k + 1)
-    cells = checkpointed(_cells(first.groupBy(*spot).agg(F.collect_list(F.struct(*names, *carry)).alias("here"))))
+    at, cell = ["lat", "lon"], ["level", "x", "y", "z"]
+    places = checkpointed(places.dropna(subset=at))
+    first = places.withColumn("turn", F.row_number().over(Window.partitionBy(*at).orderBy(*names))).where(F.col("turn") <= k + 1)
+    # The order of checkpointed rows is fixed, and so are these numbers.
+    spots = (checkpointed(first.groupBy(*at).agg(F.collect_list(F.struct(*names, *carry)).alias("here")))
+             .withColumn("spot", F.monotonically_increasing_id()))
+    located = spots.select("spot", *at)
+    cells = _cells(located, list(range(_deepest_full(located, k) + 1)))
+    origins = lambda df: df.withColumnsRenamed({"spot": "origin", "lat": "from_lat", "lon": "from_lon"})
     between = distance_mm(F.col("from_lat"), F.col("from_lon"), F.col("lat"), F.col("lon"))
-    renamed = lambda df: df.withColumnsRenamed(dict(zip(spot, origin)))
+    by_distance = Window.partitionBy("origin").orderBy("millimetres")
 
     full = cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("held")).where((F.col("held") > k) | (F.col("level") == 0))
-    own = cells.join(full.hint("merge"), cell).groupBy(*spot).agg(F.max(F.struct(*cell, "held")).alias("own")).select(*spot, "own.*")
-    by_distance = Window.partitionBy(*origin).orderBy("millimetres")
-    bounds = (renamed(own.where(F.col("held") > k)).join(cells.select(*cell, *spot).hint("merge"), cell).select(*origin, between.alias("millimetres"))
-              .withColumn("turn", F.row_number().over(by_distance)).where(F.col("turn") <= k + 1)
-              .groupBy(*origin).agg(F.max("millimetres").alias("bound")).withColumnsRenamed(dict(zip(origin, spot))))
-    bounded = checkpointed(own.drop("held").join(bounds.hint("merge"), spot, "left"))
-
-    found = (renamed(_cells_within(bounded)).join(cells.hint("merge"), cell).withColumn("millimetres", between)
-             .where(F.col("bound").isNull() | (F.col("millimetres") <= F.col("bound")))
-             .select(*origin, "millimetres", F.inline("here")))
-    closest = (found.withColumn("turn", F.row_number().over(by_distance.orderBy("millimetres", *names))).where(F.col("turn") <= k + 1)
-               .groupBy(*origin).agg(F.array_sort(F.collect_list(F.struct("millimetres", *names, *carry))).alias("near"))
-               .withColumnsRenamed(dict(zip(origin, spot))))
+    own = cells.join(full.hint("merge"), cell).groupBy("spot").agg(F.max(F.struct(*cell, "held", *at)).alias("own")).select("spot", "own.*")
+    # The bound is the distance to the k-th other location of the own cell, or to the last if all the globe has fewer.
+    bounded = (origins(own).join(cells.hint("merge"), cell).withColumn("millimetres", between)
+               .withColumn("turn", F.row_number().over(by_distance)).where(F.col("turn") <= k + 1)
+               .where(F.col("turn") == F.least("held", F.lit(k + 1)))
+               .select(F.col("origin").alias("spot"), F.col("from_lat").alias("lat"), F.col("from_lon").alias("lon"), *cell,
+                       F.col("millimetres").alias("bound")))
+
+    # Locations at the same distance all stay until names can settle the tie.
+    found = (origins(_cells_within(bounded)).join(cells.hint("merge"), cell).withColumn("millimetres", between)
+             .where(F.col("millimetres") <= F.col("bound"))
+             .withColumn("turn", F.rank().over(by_distance)).where(F.col("turn") <= k + 1).select("origin", "spot", "millimetres"))
+    named = found.join(spots.select("spot", "here").hint("merge"), "spot").select("origin", "millimetres", F.inline("here"))
+    closest = (named.withColumn("turn", F.row_number().over(by_distance.orderBy("millimetres", *names))).where(F.col("turn") <= k + 1)
+               .groupBy(F.col("origin").alias("spot")).agg(F.array_sort(F.collect_list(F.struct("millimetres", *names, *carry))).alias("near")))
     itself = lambda one: F.struct(*(one[name] for name in names)) == F.struct(*names)
-    return (places.join(closest.hint("merge"), spot)
-            .withColumn("neighbours", F.slice(F.filter("near", lambda one: ~itself(one)), 1, k)).drop("near"))
+    return (places.join(located.hint("merge"), at).join(closest.hint("merge"), "spot")
+            .withColumn("neighbours", F.slice(F.filter("near", lambda one: ~itself(one)), 1, k)).drop("near", "spot"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
-from epitally.operators.neighbours import EARTH_RADIUS_MM
+from epitally.operators.neighbours import EARTH_RADIUS_MM, nearest
 from epitally.plans import spread
 from epitally.sources.wide_series import series_set
 
@@ -99,6 +100,25 @@ def test_places_and_cells_are_not_broadcast(spark):
     assert found.where("is_hotspot").select("entity").collect() == [("39",)]
 
 
+def test_neighbour_search_sends_only_numbered_locations(spark):
+    """Neither names nor carried columns go along with cells, and 40 places on a line fill no deep ones."""
+    places = spark.range(40).selectExpr("cast(id as string) as name", "cast(id as double) as lat", "1.0D as lon", "id as carried")
+    plan = nearest(places, ["name"], ["carried"], 10)._jdf.queryExecution().executedPlan().toString()
+    by_cell = re.findall(r"Exchange hashpartitioning\(level.*\n.*", plan)
+    assert by_cell and not any("here" in step for step in by_cell)
+    levels = {len(found.split(",")) for found in re.findall(r"explode\(\[([0-9,]+)\]\)", plan)}
+    assert levels and max(levels) < 8
+
+
+def test_neighbours_of_odd_places(spark):
+    """Zero and minus zero are one location, names settle ties, and a place without a location counts nowhere."""
+    rows = [("c", 0.0, 1.0), ("b", -0.0, 1.0), ("a", 0.0, 2.0), ("d", 0.0, 0.0), ("e", None, 1.0), (None, 0.0, 1.0), ("f", 0.0, 3.0), ("f", 0.0, 3.0)]
+    found = nearest(spark.createDataFrame(rows, "name string, lat double, lon double"), ["name"], [], 2).collect()
+    near = [(row["name"], [one["name"] for one in row["neighbours"]]) for row in found]
+    assert sorted(near, key=str) == sorted([
+        ("a", [None, "b"]), ("b", [None, "c"]), ("c", [None, "b"]), ("d", [None, "b"]), ("f", ["a"]), ("f", ["a"]), (None, ["b", "c"])], key=str)
+
+
 def test_locations(spark):
     rows = [("a", "x", 5.0, 180.0), ("A ", "x", 5.0, 170.0), ("b", "x", 0.0, 0.0), ("c", "x", 91.0, 3.0), ("d", "x", None, 3.0),
             ("e", "x", float("nan"), 3.0), ("f", "x", 0.0, 3.0), (None, "y", 1.0, float("nan")), (None, "y", 2.0, 2.0)]
