topic_hourly_counts: write one file for each day

Symptom: topic_hourly_counts took 1,164 seconds of JVM CPU time a GB on less than 0.01 GB of messages, nearly all of it for 7,197 rows of counts.
Evidence: Counts were merged by topic and hour, so each of 12 tasks wrote a small file for each of 163 days. Writing these files and reading them back were the two slowest stages.
Fix: The changed counts are dealt out by day before the merge. A day has 24 rows a topic at most, so it fits one task and one file.
Effect: at 1 GB of input CPU 681 -> 336 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.03 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 724 -> 451 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 1 GB of input CPU 651 -> 328 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.03 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB.

@@ -53,8 +53,9 @@ def run_hourly_counts(spark: SparkSession, source: str | None, table: str, check
         rows = (df.withColumn("day", F.to_date("window_start"))
                 .withColumn("_epoch", F.lit(epoch_id).cast("long")))
         # The update-mode row holds the key's full count, so the latest epoch wins.
+        # A day has 24 rows a topic at most; they are merged in one task and written to one file.
         upsert(spark, table, rows, "day",
-               lambda r: latest_revision(r, ["topic", "window_start"], ["_epoch"], ["messages", "_epoch", "day"]))
+               lambda r: latest_revision(r.repartition("day"), ["day", "topic", "window_start"], ["_epoch"], ["messages", "_epoch"]))
 
     writer = (hourly_counts(read_stream(spark, source, max_files_per_trigger, **source_settings)).writeStream
               .outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint))

@@ -7,6 +7,7 @@ test to simulate arrival in several steps.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -85,6 +86,24 @@ def test_relay_and_hourly_counts_restart(spark, small_dir, scratch):
     assert same_rows(topics.read_hourly_counts(spark, counts), brute)
 
 
+def test_hourly_counts_have_one_file_a_day(spark, scratch):
+    """Copies count once, and messages without a topic or time in groups of their own."""
+    source, counts = os.path.join(scratch, "in"), os.path.join(scratch, "counts")
+    # Made-up messages: 30 topics in every hour of four days, the first day's sent twice.
+    times = spark.range(4 * 24 * 30).selectExpr("concat('t', id % 30) topic", "1 partition", "id offset", "'k' key", "'v' value",
+                                                "timestamp_ntz '2023-01-01 00:30:00' + make_dt_interval(0, int(id / 30)) timestamp")
+    odd = spark.sql("select string(null) topic, 1 partition, 0L offset, 'k' key, 'v' value, timestamp_ntz '2023-01-01 00:10:00' timestamp "
+                    "union all select 't', 1, 1L, 'k', 'v', null")
+    times.union(times.where("offset < 720")).union(odd).coalesce(1).write.parquet(source)
+    topics.run_hourly_counts(spark, source, counts, os.path.join(scratch, "ck"))
+
+    found = {tuple(row) for row in topics.read_hourly_counts(spark, counts).collect()}
+    hours = {(f"t{i}", dt.datetime(2023, 1, day, hour), 1) for i in range(30) for day in range(1, 5) for hour in range(24)}
+    assert found == hours | {(None, dt.datetime(2023, 1, 1), 1), ("t", None, 1)}
+    days = glob.glob(f"{counts}/version=*/day=*")
+    assert len(days) == 5 and all(len(glob.glob(f"{day}/*.parquet")) == 1 for day in days)
+
+
 def test_result_files_round_trip_and_refuse_overwrite(spark, small_dir, scratch):
     df = counters.weekly_counter_means(spark, small_dir)
     path = os.path.join(scratch, "weekly")
