op2_license_scan: split and hash each text once for all notices

Symptom: op2_license_scan took 815 seconds of JVM CPU time and 13 of garbage collection a GB, on 0.10 GB of documents.
Evidence: Names and near copies of notices were found in two branches, and each split, hashed and joined all texts again. The plan also carried a text's whole array of hashes in every row made from it, so long texts cost the square of their length.
Fix: Both kinds of notice now come from the same votes. The arrays are finished before they become rows, and rows carry only the id and the number of words.
Effect: at 0.6 GB of input CPU 702 -> 392 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5330 -> 2146 s, shuffle 0.44 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 58 -> 34 s, peak JVM execution memory of a task 117 -> 84 MB; with hot keys, at 0.6 GB of input CPU 354 -> 251 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -92,22 +92,23 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     """
     words = docs.select("doc_id", _words(F.col("text")).alias("parts"))
     hashes = words.select("doc_id", _pairs(F.col("parts")).alias("hashes"))
-    both = F.concat("hashes", _runs(F.col("hashes")))
-    pairs = (hashes.select("doc_id", F.size("hashes").alias("n"), F.posexplode(both).alias("at", "pair"))
-             .withColumn("at", F.col("at") % F.col("n")).drop("n"))
+    # Made before they are exploded, the arrays aren't copied into every row.  An inner explode would have
+    # Spark filter out empty arrays first, and make all of them once more for that.
+    both = hashes.select("doc_id", F.size("hashes").alias("n"), F.concat("hashes", _runs(F.col("hashes"))).alias("both"))
+    pairs = both.select("doc_id", "n", F.posexplode_outer("both").alias("at", "pair")).withColumn("at", F.col("at") % F.col("n")).drop("n")
     hits = (pairs.join(F.broadcast(_templates(docs.sparkSession)), "pair")
             .withColumn("diagonal", F.col("at") - F.col("place")))
     votes = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "least", "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
-    names = votes.where("least = pairs and size(places) = pairs")
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    fresh = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > SLACK).cast("int"), F.lit(1))
-    notices = (votes.where("least < pairs").withColumn("fresh", fresh).withColumn("copy", F.sum("fresh").over(along))
-               .groupBy("doc_id", "template", "label", "exact", "pairs", "least", "copy")
-               .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
-               .where((F.size("places") >= F.col("least")) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))
-    columns = ["doc_id", "label", "exact", "first", "last", (F.size("places") / F.col("pairs")).alias("share")]
-    return names.select(columns).union(notices.select(columns))
+    # What must match whole has a diagonal to itself.
+    apart = (F.col("least") == F.col("pairs")) | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK)
+    found = (votes.where("least < pairs or size(places) = pairs")
+             .withColumn("fresh", F.coalesce(apart.cast("int"), F.lit(1))).withColumn("copy", F.sum("fresh").over(along))
+             .groupBy("doc_id", "template", "label", "exact", "pairs", "least", "copy")
+             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
+             .where((F.size("places") >= F.col("least")) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))
+    return found.select("doc_id", "label", "exact", "first", "last", (F.size("places") / F.col("pairs")).alias("share"))
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -221,6 +221,27 @@ def test_licence_names_and_notices(spark):
     assert (got[2]["n_words"], got[2]["n_base"], got[3]["labels"], got[4]["labels"]) == (0, 0, "", "gpl")
 
 
+def test_licence_scan_reads_texts_once(spark):
+    """Names and near copies come from the same votes, and a word's row has no arrays."""
+    docs = spark.range(9).selectExpr("id as doc_id", "'mit license ' || id as text")
+    plan = license_scan.licence_spans(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("Range (") == 1
+    carried = re.findall(r"Generate posexplode\(both#\d+\), \[([^]]*)\]", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in carried] == ["doc_id, n"]
+
+
+def test_licence_scan_of_odd_rows(spark):
+    """Notices side by side, texts without words, and rows without an id or with the same one."""
+    rows = [(1, "BSD license, BSD license"), (2, ""), (3, None), (4, "?!"), (5, "mit"), (6, "MIT License"), (6, "no licence"),
+            (None, "the Apache License"), (7, "MIT license MIT license, GNU GPL / GNU GPL")]
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [tuple(row) for row in got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "labels", "score").collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, 4, 0, None, None, "bsd", 1.0), (2, 0, 0, None, None, "", 0.0), (3, 0, 0, None, None, "", 0.0), (4, 0, 0, None, None, "", 0.0),
+        (5, 1, 0, None, None, "", 0.0), (6, 2, 1, 0, 0, "mit", 1.0), (6, 2, 1, 0, 0, "mit", 1.0), (None, 3, 1, 1, 1, "apache", 1.0),
+        (7, 8, 2, 0, 2, "gpl,mit", 1.0)], key=str)
+
+
 def test_licence_bodies_and_short_notices(spark):
     texts = dict(license_scan.licence_texts())
     middle = lambda label: " ".join(texts[label].split()[60:140])
